@@ -107,7 +107,7 @@ class TableStore:
         path = self.current_path(name)
         return self.spark.read.parquet(path) if path else None
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, partition_by=()) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return the stored table.
 
         ``df`` may read the current version: the write goes to a new folder,
@@ -116,7 +116,10 @@ class TableStore:
         taken = self._all_versions(name)
         nxt = (taken[-1] + 1) if taken else 1
         path = f"{self.root}/{name}/version-{nxt:08d}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return self.spark.read.parquet(path)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
