@@ -73,6 +73,8 @@ def upsert_incremental(store: TableStore, name: str, source: DataFrame, key: str
     cursor = high_water_mark(target, loaded_at)
     batch = source.where(F.col(loaded_at) > F.lit(cursor).cast(source.schema[loaded_at].dataType)) \
         if cursor is not None else source.where(F.col(loaded_at).isNotNull())
+    if batch.isEmpty():
+        return target
     return store.replace(name, replace_keys(target, batch.select(*target.columns), key))
 
 
@@ -85,3 +87,35 @@ def replace_keys(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
     kept = target.join(keys, key, "left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))
+
+
+def catch_up_upsert(target: DataFrame | None, source: DataFrame, key: str, loaded_at: str,
+                    first_run, runs: int) -> DataFrame:
+    """Apply ``runs`` daily upsert runs starting at ``first_run`` in one pass.
+
+    Equivalent to one ``upsert_incremental`` per run against a source that
+    holds, at run time R, the rows loaded at or before R (or with no load
+    time).  Each row belongs to the first run at or after its load time; a
+    key's rows from its latest run replace everything earlier of that key, and
+    several rows of one key in that run are all kept.  With no ``target`` the
+    first run is a full build, so rows without a load time enter there.
+    """
+    from starmart.functions.clock import run_index
+
+    idx = run_index(F.col(loaded_at), first_run, runs)
+    if target is None:
+        rows = source
+    else:
+        cursor = high_water_mark(target, loaded_at)
+        newer = F.col(loaded_at) > F.lit(cursor).cast(source.schema[loaded_at].dataType) \
+            if cursor is not None else F.col(loaded_at).isNotNull()
+        rows = source.where(newer)
+    rows = rows.withColumn("_run", idx).where(F.col("_run").isNotNull())
+    latest = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("_run").alias("_last"))
+    keyed = rows.join(latest, key).where(F.col("_run") == F.col("_last"))
+    cols = source.columns
+    batch = keyed.select(*cols).unionByName(rows.where(F.col(key).isNull()).select(*cols))
+    if target is None:
+        return batch
+    kept = target.join(latest.select(key), key, "left_anti").select(*target.columns)
+    return kept.unionByName(batch.select(*target.columns))
