@@ -56,3 +56,19 @@ def run_index(ts: Column, first: dt.datetime, runs: int) -> Column:
     idx = F.when(ts.isNull() | (delta_us <= 0), F.lit(0)).otherwise(
         F.ceil(delta_us / F.lit(day_us)).cast("int"))
     return F.when(idx < runs, idx)
+
+
+def hour_start(ts: Column) -> Column:
+    """``ts`` truncated to the hour, staying ``timestamp_ntz`` (no time zone involved)."""
+    epoch = ntz("1970-01-01 00:00:00")
+    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", epoch, ts), epoch)
+
+
+def day_instant(date: Column) -> Column:
+    """A date as the ``timestamp`` instant of its UTC midnight (for event-time watermarks)."""
+    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * 86400)
+
+
+def instant_day(ts: Column) -> Column:
+    """The UTC calendar day of a ``timestamp`` instant."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
