@@ -175,3 +175,39 @@ def abc_classes(sales: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -
            .when(before < F.col("_total") * F.lit(b_share), "B").otherwise("C"))
     share = F.when(F.col("_total") != 0, F.col("_run").cast("double") / F.col("_total").cast("double"))
     return ranked.select("product_id", "amount", share.alias("cum_share"), cls.alias("abc_class"))
+
+
+def version_intervals(dim: DataFrame, key: str, loaded_at: str, attrs, tiebreak) -> DataFrame:
+    """One row per key and load time (the winning row there), valid until the key's next load time."""
+    picked = (dim.where(F.col(key).isNotNull() & F.col(loaded_at).isNotNull())
+              .groupBy(key, loaded_at)
+              .agg(F.max_by(F.struct(*[F.col(a) for a in attrs]),
+                            F.struct(*[F.col(t) for t in tiebreak])).alias("_v")))
+    w = Window.partitionBy(key).orderBy(loaded_at)
+    return picked.select(key, F.col(loaded_at).alias("_from"), F.lead(loaded_at).over(w).alias("_to"),
+                         *[F.col(f"_v.{a}").alias(a) for a in attrs])
+
+
+def as_of_join(facts: DataFrame, dim: DataFrame, key: str, fact_time: str, dim_time: str, attrs,
+               tiebreak) -> DataFrame:
+    """Attach to each fact row the dimension attributes valid at ``fact_time``.
+
+    The dimension is turned into non-overlapping validity intervals per key;
+    each fact row matches at most one interval through an equi-join on the
+    key with a range condition.  A hot key is split by adaptive skew-join
+    handling, its interval rows being few.
+    """
+    iv = version_intervals(dim, key, dim_time, attrs, tiebreak).withColumnRenamed(key, "_k")
+    cond = ((F.col(key) == F.col("_k")) & (F.col(fact_time) >= F.col("_from")) &
+            (F.col("_to").isNull() | (F.col(fact_time) < F.col("_to"))))
+    return facts.join(iv, cond, "left").drop("_k", "_from", "_to")
+
+
+def price_changes(products: DataFrame, key: str = "product_id", loaded_at: str = "_fivetran_synced") -> DataFrame:
+    """Consecutive versions of a product whose prices differ (null differs from any price)."""
+    distinct = products.distinct()
+    w = Window.partitionBy(key).orderBy(F.col(loaded_at).asc_nulls_first(), F.col("price").asc_nulls_first())
+    paired = distinct.select(key, loaded_at, "price", F.lag("price").over(w).alias("old_price"),
+                             F.row_number().over(w).alias("_n"))
+    return (paired.where((F.col("_n") > 1) & ~F.col("price").eqNullSafe(F.col("old_price")))
+            .select(key, F.col(loaded_at).alias("changed_at"), "old_price", F.col("price").alias("new_price")))

@@ -243,3 +243,37 @@ m AS (SELECT *, list_median(list_transform(win, lambda x: abs(x - baseline))) AS
 SELECT date, amount, baseline, mad, (amount - baseline) / (1.4826 * mad) AS score FROM m
 WHERE mad > 0 AND abs((amount - baseline) / (1.4826 * mad)) > 3.5
 """
+
+
+def customer_as_of_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale with its customer's name and country as delivered by the sale's load time."""
+    raw = RawTables(spark, tables_dir)
+    sales = raw["salesfact"].select("sales_id", "customer_id", RAW_LOAD_TIME)
+    return analytics.as_of_join(sales, raw["dimcustomer"], "customer_id", RAW_LOAD_TIME, RAW_LOAD_TIME,
+                                ("customer_name", "country"), ("customer_name", "country"))
+
+
+def product_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered price change of a product, with prices before and after."""
+    return analytics.price_changes(RawTables(spark, tables_dir)["dimproduct"])
+
+
+CUSTOMER_AS_OF_SALE_SQL = """
+WITH cv AS (
+  SELECT customer_id, _fivetran_synced AS ts, customer_name, country FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, _fivetran_synced
+                                 ORDER BY customer_name DESC NULLS LAST, country DESC NULLS LAST) rn
+    FROM dimcustomer WHERE customer_id IS NOT NULL AND _fivetran_synced IS NOT NULL) WHERE rn = 1)
+SELECT s.sales_id, s.customer_id, s._fivetran_synced, cv.customer_name, cv.country
+FROM salesfact s ASOF LEFT JOIN cv ON s.customer_id = cv.customer_id AND s._fivetran_synced >= cv.ts
+"""
+
+PRODUCT_PRICE_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM dimproduct),
+p AS (SELECT product_id, _fivetran_synced, price,
+             lag(price) OVER (PARTITION BY product_id ORDER BY _fivetran_synced NULLS FIRST, price NULLS FIRST) AS old_price,
+             row_number() OVER (PARTITION BY product_id ORDER BY _fivetran_synced NULLS FIRST, price NULLS FIRST) AS n
+      FROM d)
+SELECT product_id, _fivetran_synced AS changed_at, old_price, price AS new_price FROM p
+WHERE n > 1 AND price IS DISTINCT FROM old_price
+"""

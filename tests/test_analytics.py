@@ -96,3 +96,10 @@ def test_segments_cover_every_customer_once(spark, odd_dir):
     spend = {r.segment: r.s for r in seg.groupBy("segment").agg(F.avg("monetary").alias("s")).collect()}
     ordered = [spend[k] for k in sorted(spend)]
     assert ordered == sorted(ordered)
+
+
+@pytest.mark.parametrize("job,sql", [(A.customer_as_of_sale, A.CUSTOMER_AS_OF_SALE_SQL),
+                                     (A.product_price_changes, A.PRODUCT_PRICE_CHANGES_SQL)],
+                         ids=["customer_as_of_sale", "product_price_changes"])
+def test_history_lookups_match_sql(spark, odd_dir, job, sql):
+    assert_matches(job(spark, odd_dir), odd_dir, sql)
