@@ -72,7 +72,7 @@ def scd_salesperson(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_history(spark: SparkSession, tables_dir: str, name: str, first_run: str, last_run: str,
-                   runs_per_write: int = 120, store: TableStore | None = None) -> DataFrame:
+                   runs_per_write: int = 366, store: TableStore | None = None) -> DataFrame:
     """Daily snapshot runs from ``first_run`` to ``last_run``, resumable after a stop.
 
     Runs are applied ``runs_per_write`` at a time with ``history.catch_up``,

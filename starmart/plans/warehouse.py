@@ -18,7 +18,7 @@ FACT = models.FACT
 
 
 def replay_fact(spark: SparkSession, tables_dir: str, first_run: str, last_run: str,
-                runs_per_write: int = 120, store: TableStore | None = None) -> DataFrame:
+                runs_per_write: int = 366, store: TableStore | None = None) -> DataFrame:
     """Daily fact upserts from ``first_run`` to ``last_run``, resumable after a stop.
 
     The first run builds the fact from its whole source; later runs upsert

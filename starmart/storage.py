@@ -130,3 +130,18 @@ class TableStore:
         current = self.spark.read.parquet(path)
         df.select(*current.columns).write.mode("append").parquet(path)
         return self.spark.read.parquet(path)
+
+
+def run_concurrently(fn, items, workers: int = 8) -> list:
+    """Apply ``fn`` to every item from a pool of driver threads and return the results in order.
+
+    Each call submits its own Spark jobs; Spark's scheduler runs jobs from
+    several threads at once, so many small per-table loads share the cluster
+    instead of queueing one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    items = list(items)
+    if len(items) <= 1 or workers <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
