@@ -69,9 +69,14 @@ def customer_monthly_purchases(fact: DataFrame, customer: DataFrame, product: Da
 
 
 def monthly_rollup(joined: DataFrame) -> DataFrame:
-    """Group joined sale rows by customer name, product name, year and month."""
+    """Group joined sale rows by customer name, product name, year and month.
+
+    The date is cast to ``date`` first, so a text date column works too and a
+    malformed one fails the query (ANSI cast) instead of grouping as null.
+    """
+    day = F.col("date").cast("date")
     return (joined.groupBy("customer_name", "product_name",
-                           F.year("date").alias("year"), F.month("date").alias("month"))
+                           F.year(day).alias("year"), F.month(day).alias("month"))
             .agg(F.sum("quantity").alias("totalquantitypurchased"),
                  _sum_amount("total_amount").alias("totalspent")))
 
