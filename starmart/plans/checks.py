@@ -250,6 +250,22 @@ SELECT sales_id, _fivetran_synced, reasons FROM f WHERE len(reasons) > 0
 """
 
 
+def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined sale rows per failure reason (a row with two reasons counts under both)."""
+    screened = screen_sales(spark, tables_dir)
+    return (screened.select(F.explode("reasons").alias("reason"), "total_amount")
+            .groupBy("reason").agg(F.count("*").alias("rows"),
+                                   F.sum("total_amount").cast("decimal(28,2)").alias("amount")))
+
+
+QUARANTINE_REASON_COUNTS_SQL = f"""
+WITH q AS ({FACT_QUARANTINE_SQL.replace("SELECT sales_id, _fivetran_synced, reasons FROM f WHERE len(reasons) > 0",
+                                        "SELECT total_amount, reasons FROM f WHERE len(reasons) > 0")})
+SELECT reason, count(*) AS rows, CAST(sum(total_amount) AS DECIMAL(28,2)) AS amount
+FROM (SELECT unnest(reasons) AS reason, total_amount FROM q) GROUP BY reason
+"""
+
+
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales delivered more than once, with distinct versions and first/last load time."""
     sales = RawTables(spark, tables_dir)["salesfact"]

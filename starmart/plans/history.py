@@ -139,6 +139,45 @@ SCD_CUSTOMER_SQL = history_sql("scd_customer")
 SCD_PRODUCT_SQL = history_sql("scd_product")
 SCD_SALESPERSON_SQL = history_sql("scd_salesperson")
 
+def scd_product_daily_replay(spark: SparkSession, tables_dir: str,
+                             first_run: str = "2020-12-02 06:00:00",
+                             last_run: str = "2025-06-01 06:00:00") -> DataFrame:
+    """Product history after daily snapshot runs over the whole span."""
+    return replay_history(spark, tables_dir, "scd_product", first_run, last_run)
+
+
+def scd_salesperson_daily_replay(spark: SparkSession, tables_dir: str,
+                                 first_run: str = "2020-12-02 06:00:00",
+                                 last_run: str = "2025-06-01 06:00:00") -> DataFrame:
+    """Salesperson history after daily snapshot runs over the whole span."""
+    return replay_history(spark, tables_dir, "scd_salesperson", first_run, last_run)
+
+
+def daily_replay_sql(name: str, first_run: str = "2020-12-02 06:00:00",
+                     last_run: str = "2025-06-01 06:00:00") -> str:
+    """The history after daily runs for a source that only grows, stated in SQL."""
+    raw, key, attrs = HISTORIES[name]
+    a = ", ".join(f"b.{x}" for x in attrs)
+    return f"""
+WITH b AS (
+  SELECT *, CASE WHEN _fivetran_synced <= TIMESTAMP '{first_run}' THEN 0
+            ELSE (date_diff('microsecond', TIMESTAMP '{first_run}', _fivetran_synced) + 86399999999)
+                 // 86400000000 END AS run
+  FROM {raw} WHERE _fivetran_synced <= TIMESTAMP '{last_run}' AND {key} IS NOT NULL),
+v AS (SELECT {key}, run, max(_fivetran_synced) AS t FROM b GROUP BY 1, 2),
+vr AS (SELECT DISTINCT b._fivetran_synced AS fivetran_synced, b.{key}, {a}
+       FROM b JOIN v ON b.{key} = v.{key} AND b._fivetran_synced = v.t)
+SELECT fivetran_synced, {key}, {", ".join(attrs)},
+       md5(CAST({key} AS VARCHAR) || '|' || strftime(fivetran_synced, '%Y-%m-%d %H:%M:%S.%f')) AS scd_id,
+       fivetran_synced AS updated_at, fivetran_synced AS valid_from,
+       lead(fivetran_synced) OVER (PARTITION BY {key} ORDER BY fivetran_synced) AS valid_to
+FROM vr
+"""
+
+
+SCD_PRODUCT_DAILY_REPLAY_SQL = daily_replay_sql("scd_product")
+SCD_SALESPERSON_DAILY_REPLAY_SQL = daily_replay_sql("scd_salesperson")
+
 SCD_CUSTOMER_DAILY_REPLAY_SQL = """
 WITH b AS (
   SELECT *, CASE WHEN _fivetran_synced <= TIMESTAMP '2020-12-02 06:00:00' THEN 0

@@ -119,6 +119,69 @@ def mart_customer_monthly_incremental(spark: SparkSession, tables_dir: str,
     return upsert_and_refresh_mart(store, raw, source)
 
 
+SP_MART = "mart_salesperson_product"
+
+
+def _daily_mart(fact: DataFrame, raw: RawTables, days: DataFrame | None = None) -> DataFrame:
+    if days is not None:
+        fact = fact.join(days, fact["date"] == days["_d"], "left_semi")
+    return marts.sales_person_product(
+        fact, views.src_dimsalesperson(raw["dimsalesperson"], ordered=False),
+        views.src_dimproduct(raw["dimproduct"], ordered=False),
+        views.src_dimcustomer(raw["dimcustomer"], ordered=False),
+        views.src_dimdate(raw["dimdate"], ordered=False), ordered=False)
+
+
+def upsert_and_refresh_daily_mart(store: TableStore, raw: RawTables, source: DataFrame) -> DataFrame:
+    """Upsert the fact and rewrite only the salesperson-product mart days it touched.
+
+    The mart's grain includes the sale day, so a day absent from the batch and
+    from the rows it replaces keeps its stored groups unchanged.
+    """
+    old_fact = store.read(FACT)
+    cursor = high_water_mark(old_fact, views.LOAD_TIME)
+    batch = rows_newer_than(source, old_fact, views.LOAD_TIME) if cursor is not None else source
+    batch_keys = batch.select("sales_id").where(F.col("sales_id").isNotNull()).distinct()
+    replaced = old_fact.join(batch_keys, "sales_id", "left_semi")
+    touched = (batch.select("date").unionByName(replaced.select("date")).where(F.col("date").isNotNull())
+               .select(F.col("date").alias("_d")).distinct())
+    touched = store.replace("_touched_days", touched)
+    new_fact = upsert.upsert_incremental(store, FACT, source, "sales_id", views.LOAD_TIME)
+    old_mart = store.read(SP_MART)
+    kept = old_mart.join(touched, old_mart["salesdate"] == touched["_d"], "left_anti")
+    store.replace(SP_MART, kept.unionByName(_daily_mart(new_fact, raw, touched)))
+    order = [F.asc_nulls_last(c) for c in ("salesperson_name", "product_name", "salesdate", "customer_name")]
+    return store.read(SP_MART).orderBy(*order)
+
+
+def mart_salesperson_product_incremental(spark: SparkSession, tables_dir: str,
+                                         first_run_before: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Salesperson-product mart kept current through a fact upsert by recomputing touched days only."""
+    store = TableStore(spark, run_folder(spark, "mart-upkeep"))
+    raw = RawTables(spark, tables_dir)
+    source = views.src_factsales(raw["salesfact"], ordered=False)
+    early = source.where(F.col(views.LOAD_TIME) < ntz(first_run_before))
+    fact = upsert.upsert_incremental(store, FACT, early, "sales_id", views.LOAD_TIME, full_refresh=True)
+    store.replace(SP_MART, _daily_mart(fact, raw))
+    return upsert_and_refresh_daily_mart(store, raw, source)
+
+
+MART_SALESPERSON_PRODUCT_INCREMENTAL_SQL = f"""
+WITH f AS ({models.FACT_INCREMENTAL_SQL})
+SELECT s.salesperson_name, p.product_name,
+       CAST(SUM(f.quantity) AS BIGINT) AS totalquantitysold,
+       CAST(SUM(f.total_amount) AS DECIMAL(28,2)) AS totalsalesamount,
+       c.customer_name, d.date AS salesdate
+FROM f
+JOIN dimsalesperson s ON f.salesperson_id = s.salesperson_id
+JOIN dimproduct p ON f.product_id = p.product_id
+JOIN dimcustomer c ON f.customer_id = c.customer_id
+JOIN dimdate d ON f.date = d.date
+GROUP BY s.salesperson_name, p.product_name, c.customer_name, d.date
+ORDER BY 1 NULLS LAST, 2 NULLS LAST, 6 NULLS LAST, 5 NULLS LAST
+"""
+
+
 MART_CUSTOMER_MONTHLY_INCREMENTAL_SQL = f"""
 WITH f AS ({models.FACT_INCREMENTAL_SQL})
 SELECT c.customer_name, p.product_name,

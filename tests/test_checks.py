@@ -19,6 +19,7 @@ CASES = [
     (checks.calendar_audit, checks.CALENDAR_AUDIT_SQL),
     (checks.customer_namesakes, checks.CUSTOMER_NAMESAKES_SQL),
     (checks.seed_load, checks.SEED_LOAD_SQL),
+    (checks.quarantine_reason_counts, checks.QUARANTINE_REASON_COUNTS_SQL),
 ]
 
 

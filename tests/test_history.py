@@ -13,6 +13,8 @@ CASES = [
     (jobs.scd_product, jobs.SCD_PRODUCT_SQL),
     (jobs.scd_salesperson, jobs.SCD_SALESPERSON_SQL),
     (jobs.scd_customer_daily_replay, jobs.SCD_CUSTOMER_DAILY_REPLAY_SQL),
+    (jobs.scd_product_daily_replay, jobs.SCD_PRODUCT_DAILY_REPLAY_SQL),
+    (jobs.scd_salesperson_daily_replay, jobs.SCD_SALESPERSON_DAILY_REPLAY_SQL),
 ]
 
 

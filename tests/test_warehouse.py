@@ -9,6 +9,7 @@ CASES = [
     (warehouse.fact_daily_replay, warehouse.FACT_DAILY_REPLAY_SQL),
     (warehouse.mart_customer_monthly_incremental, warehouse.MART_CUSTOMER_MONTHLY_INCREMENTAL_SQL),
     (warehouse.build_warehouse, warehouse.BUILD_WAREHOUSE_SQL),
+    (warehouse.mart_salesperson_product_incremental, warehouse.MART_SALESPERSON_PRODUCT_INCREMENTAL_SQL),
 ]
 
 
