@@ -218,8 +218,7 @@ def fact_quarantine(spark: SparkSession, tables_dir: str, store: TableStore | No
     store = store or TableStore(spark, run_folder(spark, "quarantine"))
     screened = screen_sales(spark, tables_dir).withColumn(
         "outcome", F.when(F.size("reasons") > 0, "quarantined").otherwise("clean"))
-    written = store.replace("sales_screened", screened, partition_by=("outcome",))
-    del written
+    store.replace("sales_screened", screened, partition_by=("outcome",))
     base = store.current_path("sales_screened")
     return spark.read.parquet(f"{base}/outcome=quarantined").select(
         "sales_id", views.RAW_LOAD_TIME, "reasons")
