@@ -34,15 +34,47 @@ def batch_label(run_ts: str | dt.datetime) -> str:
     return parse_ts(run_ts).strftime(BATCH_LABEL_FORMAT)
 
 
+def run_time(first: dt.datetime, index: Column) -> Column:
+    """The time of daily run ``index`` of a schedule starting at ``first`` (``timestamp_ntz``)."""
+    return from_epoch_micros(epoch_micros(ntz(first)) + index.cast("bigint") * DAY_US)
+
+
 def daily_runs(first: str | dt.datetime, last: str | dt.datetime) -> tuple[dt.datetime, int]:
     """Start and number of a daily run schedule from ``first`` to ``last`` inclusive."""
     a, b = parse_ts(first), parse_ts(last)
     return a, (b - a).days + 1
 
 
+DAY_US = 86_400_000_000
+HOUR_US = 3_600_000_000
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, from its fields only.
+
+    Spark's ``timestamp_diff`` on ``timestamp_ntz`` passes through the
+    session time zone and shifts wall-clock times that fall in a
+    daylight-saving gap; field arithmetic never does.
+    """
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (F.unix_date(F.to_date(ts)).cast("bigint") * DAY_US
+            + F.hour(ts).cast("bigint") * HOUR_US + F.minute(ts).cast("bigint") * 60_000_000
+            + (seconds * 1_000_000).cast("bigint"))
+
+
+def from_epoch_micros(us: Column) -> Column:
+    """The ``timestamp_ntz`` that is ``us`` microseconds after 1970-01-01 00:00 (zone-free)."""
+    day = F.date_from_unix_date(F.floor(us / F.lit(DAY_US)).cast("int"))
+    rem = F.pmod(us, F.lit(DAY_US))
+    hour = F.floor(rem / F.lit(HOUR_US)).cast("int")
+    minute = F.floor(F.pmod(rem, F.lit(HOUR_US)) / F.lit(60_000_000)).cast("int")
+    second = (F.pmod(rem, F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, second)
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end`` for ``timestamp_ntz`` columns, zone-free."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def run_index(ts: Column, first: dt.datetime, runs: int) -> Column:
@@ -52,16 +84,14 @@ def run_index(ts: Column, first: dt.datetime, runs: int) -> Column:
     every run's source holds the rows with no load time.
     """
     delta_us = micros_between(ntz(first), ts)
-    day_us = 86_400_000_000
     idx = F.when(ts.isNull() | (delta_us <= 0), F.lit(0)).otherwise(
-        F.ceil(delta_us / F.lit(day_us)).cast("int"))
+        F.floor((delta_us + F.lit(DAY_US - 1)) / F.lit(DAY_US)).cast("int"))
     return F.when(idx < runs, idx)
 
 
 def hour_start(ts: Column) -> Column:
     """``ts`` truncated to the hour, staying ``timestamp_ntz`` (no time zone involved)."""
-    epoch = ntz("1970-01-01 00:00:00")
-    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", epoch, ts), epoch)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def day_instant(date: Column) -> Column:
