@@ -35,3 +35,23 @@ def test_rerun_without_new_rows_keeps_the_stored_version(spark):
     before = store.current_path("f")
     upsert.upsert_incremental(store, "f", src, "sales_id", "fivetran_synced")
     assert store.current_path("f") == before
+
+
+def test_a_failed_write_leaves_the_table_unchanged(spark):
+    from pyspark.sql import functions as F
+    store = TableStore(spark, run_folder(spark, "test-fail"))
+    src = spark.createDataFrame([(T1, 1, 1), (T1, 2, 2)], SCHEMA)
+    upsert.upsert_incremental(store, "f", src, "sales_id", "fivetran_synced", full_refresh=True)
+    before = store.current_path("f")
+    newer = spark.createDataFrame([(T2, 2, 5), (T2, 3, 6)], SCHEMA)
+    # The batch fails while it is being written, after part of it may have landed.
+    broken = newer.withColumn("quantity", F.when(F.col("sales_id") == 3, F.raise_error(F.lit("boom")))
+                              .otherwise(F.col("quantity")).cast("bigint"))
+    try:
+        upsert.upsert_incremental(store, "f", src.unionByName(broken), "sales_id", "fivetran_synced")
+    except Exception:
+        pass
+    else:
+        raise AssertionError("the broken batch should fail")
+    assert store.current_path("f") == before
+    assert _rows(store.read("f")) == _rows(src)
