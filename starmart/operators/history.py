@@ -51,16 +51,18 @@ def _newest_per_group(rows: DataFrame, group, loaded_at: str, attrs) -> DataFram
                    F.max(loaded_at).alias(loaded_at),
                    F.max_by(F.col("_h"), F.struct(F.col(loaded_at), F.col("_h"))).alias("_hi"),
                    F.max_by(F.bitwise_not("_h"), F.struct(F.col(loaded_at), F.bitwise_not("_h")))
-                   .alias("_lo")))
+                   .alias("_lo"),
+                   F.count("*").alias("_rows")))
     return picked.select(*group, loaded_at, *[F.col(f"_row.{a}").alias(a) for a in attrs],
-                         (F.col("_hi") != F.bitwise_not("_lo")).alias("_tied"))
+                         (F.col("_hi") != F.bitwise_not("_lo")).alias("_tied"), "_rows")
 
 
-def _fail_on_bad_source(rows: DataFrame, newest: DataFrame, key: str) -> None:
-    bad = newest.agg(F.count_if(F.col("_tied")).alias("tied")).first()
-    nulls = rows.agg(F.count_if(F.col(key).isNull()).alias("n")).first()
-    if nulls.n:
-        raise SnapshotSourceError(f"{nulls.n} source rows have a null {key}")
+def _fail_on_bad_source(newest: DataFrame, key: str) -> None:
+    """One pass over the per-key result: null keys form their own group here."""
+    bad = newest.agg(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))).alias("nulls"),
+                     F.count_if(F.col(key).isNotNull() & F.col("_tied")).alias("tied")).first()
+    if bad.nulls:
+        raise SnapshotSourceError(f"{bad.nulls} source rows have a null {key}")
     if bad.tied:
         raise SnapshotSourceError(f"{bad.tied} keys have differing rows tied on the newest load time")
 
@@ -73,9 +75,9 @@ def state_at(raw: DataFrame, key: str, attrs, raw_loaded_at: str, run_ts) -> Dat
     """
     rows = raw.where(F.col(raw_loaded_at) <= ntz(run_ts)).select(
         F.col(raw_loaded_at).alias(LOAD_TIME), key, *attrs)
-    newest = _newest_per_group(rows.where(F.col(key).isNotNull()), [key], LOAD_TIME, attrs)
-    _fail_on_bad_source(rows, newest, key)
-    return newest.select(LOAD_TIME, key, *attrs)
+    newest = _newest_per_group(rows, [key], LOAD_TIME, attrs)
+    _fail_on_bad_source(newest, key)
+    return newest.where(F.col(key).isNotNull()).select(LOAD_TIME, key, *attrs)
 
 
 def _as_versions(state: DataFrame, key: str, attrs) -> DataFrame:
@@ -121,9 +123,9 @@ def catch_up(history: DataFrame | None, raw: DataFrame, key: str, attrs, raw_loa
     rows = (raw.where(F.col(raw_loaded_at).isNotNull())
             .select(F.col(raw_loaded_at).alias(LOAD_TIME), key, *attrs, idx.alias("_run"))
             .where(F.col("_run").isNotNull()))
-    per_run = _newest_per_group(rows.where(F.col(key).isNotNull()), [key, "_run"], LOAD_TIME, attrs)
-    _fail_on_bad_source(rows, per_run, key)
-    candidates = per_run.select(LOAD_TIME, key, *attrs)
+    per_run = _newest_per_group(rows, [key, "_run"], LOAD_TIME, attrs)
+    _fail_on_bad_source(per_run, key)
+    candidates = per_run.where(F.col(key).isNotNull()).select(LOAD_TIME, key, *attrs)
     if history is None:
         fresh = candidates
         kept = None

@@ -30,10 +30,10 @@ def _same_craft(a: DataFrame, b: DataFrame):
 
 
 def crew_count_streams(feeds: DataFrame) -> dict[str, DataFrame]:
-    usable = _usable
-    records = (usable(feeds.dropDuplicates(["feed_id"]))
+    """The three streaming aggregates: records, people and feeds per craft key."""
+    records = (_usable(feeds.dropDuplicates(["feed_id"]))
                .groupBy(trim_lower("craft").alias("craft_key")).agg(F.count("*").alias("records")))
-    pairs = usable(feeds).select(trim_lower("craft").alias("craft_key"), "feed_id",
+    pairs = _usable(feeds).select(trim_lower("craft").alias("craft_key"), "feed_id",
                                  name_key("name").alias("person"))
     people = (pairs.where(F.col("person").isNotNull()).select("craft_key", "person")
               .dropDuplicates(["craft_key", "person"]).groupBy("craft_key").agg(F.count("*").alias("people")))
@@ -43,9 +43,9 @@ def crew_count_streams(feeds: DataFrame) -> dict[str, DataFrame]:
 
 
 def crew_count_report(store: TableStore) -> DataFrame:
+    """Join the three per-craft tables (a few rows each) into the report."""
     r, p, f = store.read("records"), store.read("people"), store.read("feeds")
-    eq = _same_craft
-    return (r.join(p, eq(r, p), "left").join(f, eq(r, f), "left")
+    return (r.join(p, _same_craft(r, p), "left").join(f, _same_craft(r, f), "left")
             .select(r["craft_key"], "records", F.coalesce(p["people"], F.lit(0)).alias("people"),
                     F.coalesce(f["feeds"], F.lit(0)).alias("feeds")))
 
