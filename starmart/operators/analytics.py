@@ -42,6 +42,19 @@ def with_attribute(sales: DataFrame, dim: DataFrame, key: str, attr: str, alias:
     return sales.join(newest_attribute(dim, key, attr, alias, normalise), key, "left")
 
 
+def partial_totals(sales: DataFrame, *keys) -> DataFrame:
+    """Sales count, quantity and amount per ``keys``: the grain at which dimension
+    attributes are attached, so joins see one row per key and period instead of
+    one per sale (a hot account becomes a handful of rows)."""
+    return sales.groupBy(*keys).agg(F.count("*").alias("_sales"), F.sum("quantity").alias("_quantity"),
+                                    F.sum("total_amount").alias("_amount"))
+
+
+def _totals(prefix_sales: str = "sales"):
+    return [F.sum("_sales").alias(prefix_sales), F.sum("_quantity").alias("quantity"),
+            F.sum("_amount").cast(AMOUNT_SUM).alias("amount")]
+
+
 def daily_summary(sales: DataFrame) -> DataFrame:
     """Per sale date (null included): sales, distinct customers, quantity, amount."""
     return sales.groupBy("date").agg(F.count("*").alias("sales"),
@@ -50,10 +63,11 @@ def daily_summary(sales: DataFrame) -> DataFrame:
                                      sum_amount().alias("amount"))
 
 
-def by_category_month(sales: DataFrame) -> DataFrame:
-    return (sales.groupBy("category", F.year("date").alias("year"), F.month("date").alias("month"))
-            .agg(F.count("*").alias("sales"), F.sum("quantity").alias("quantity"),
-                 sum_amount().alias("amount")))
+def by_category_month(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, quantity and amount per normalised category, year and month."""
+    pre = partial_totals(sales, "product_id", F.year("date").alias("year"), F.month("date").alias("month"))
+    return (with_attribute(pre, products, "product_id", "category")
+            .groupBy("category", "year", "month").agg(*_totals()))
 
 
 def currency_map(seed: DataFrame) -> DataFrame:
@@ -64,19 +78,28 @@ def currency_map(seed: DataFrame) -> DataFrame:
 
 
 def revenue_by_currency(sales: DataFrame, customers: DataFrame, seed: DataFrame) -> DataFrame:
-    keyed = with_attribute(sales, customers, "customer_id", "country", "_country_key")
+    """Customers, sales and amount per customer currency and sale year.
+
+    Sales are first totalled per customer and year; each such row is one
+    distinct customer, so counting them counts customers exactly.
+    """
+    pre = partial_totals(sales, "customer_id", F.year("date").alias("year"))
+    keyed = with_attribute(pre, customers, "customer_id", "country", "_country_key")
     priced = keyed.join(currency_map(seed), "_country_key", "left")
-    return (priced.groupBy("currency_code", F.year("date").alias("year"))
-            .agg(F.count_distinct("customer_id").alias("customers"), F.count("*").alias("sales"),
-                 sum_amount().alias("amount")))
+    return (priced.groupBy("currency_code", "year")
+            .agg(F.count("customer_id").alias("customers"), F.sum("_sales").alias("sales"),
+                 F.sum("_amount").cast(AMOUNT_SUM).alias("amount")))
 
 
-def region_category_rollup(sales: DataFrame) -> DataFrame:
+def region_category_rollup(sales: DataFrame, salespeople: DataFrame, products: DataFrame) -> DataFrame:
     """Amount and quantity by region and category, region subtotals and a grand total."""
+    pre = partial_totals(sales, "salesperson_id", "product_id")
+    keyed = with_attribute(with_attribute(pre, products, "product_id", "category"),
+                           salespeople, "salesperson_id", "region")
     g = F.col("_g")
     level = F.when(g == 0, "region_category").when(g == 1, "region").otherwise("total")
-    return (sales.rollup("region", "category")
-            .agg(sum_amount().alias("amount"), F.sum("quantity").alias("quantity"),
+    return (keyed.rollup("region", "category")
+            .agg(F.sum("_amount").cast(AMOUNT_SUM).alias("amount"), F.sum("_quantity").alias("quantity"),
                  F.grouping_id("region", "category").alias("_g"))
             .select(level.alias("level"), "region", "category", "amount", "quantity"))
 
@@ -94,10 +117,10 @@ def top_products_per_month(sales: DataFrame, k: int = 5) -> DataFrame:
             .select("year", "month", F.col("rank").cast("int"), "product_id", "amount"))
 
 
-def salesperson_ranks(sales: DataFrame) -> DataFrame:
+def salesperson_ranks(sales: DataFrame, salespeople: DataFrame) -> DataFrame:
     """Rank salespeople within region and year by amount, equal amounts sharing a rank."""
-    yearly = (sales.groupBy("region", F.year("date").alias("year"), "salesperson_id")
-              .agg(sum_amount().alias("amount")))
+    yearly = (sales.groupBy("salesperson_id", F.year("date").alias("year")).agg(sum_amount().alias("amount")))
+    yearly = with_attribute(yearly, salespeople, "salesperson_id", "region")
     w = Window.partitionBy("region", "year").orderBy(F.desc_nulls_last("amount"))
     return yearly.withColumn("rank", F.rank().over(w).cast("int"))
 
@@ -145,9 +168,11 @@ def running_customer_amount(sales: DataFrame) -> DataFrame:
         .select("sales_id", "customer_id", "date", "running_amount")
 
 
-def yoy_growth(sales: DataFrame) -> DataFrame:
+def yoy_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Yearly amount per category with the previous year's amount and the growth ratio."""
-    yearly = sales.groupBy("category", F.year("date").alias("year")).agg(sum_amount().alias("amount"))
+    pre = partial_totals(sales, "product_id", F.year("date").alias("year"))
+    yearly = (with_attribute(pre, products, "product_id", "category").groupBy("category", "year")
+              .agg(F.sum("_amount").cast(AMOUNT_SUM).alias("amount")))
     prev = yearly.select(F.col("category").alias("_c"), (F.col("year") + 1).alias("_y"),
                          F.col("amount").alias("prev_amount"))
     j = yearly.join(prev, F.col("category").eqNullSafe(F.col("_c")) & (F.col("year") == F.col("_y")),

@@ -81,19 +81,20 @@ def with_reasons(fact: DataFrame, null_columns, references) -> DataFrame:
     """Add ``reasons``: sorted, distinct 'null_<col>' and 'orphan_<col>' labels per row.
 
     ``references`` maps a fact column to a DataFrame of valid keys (one
-    column named like the fact column).  Each reference is reduced to its
-    distinct keys and left-joined; adaptive execution broadcasts small ones and
-    splits a hot key's partition for large ones.
+    column named like the fact column).  For each reference the fact's
+    distinct keys are anti-joined with it first, giving the orphan keys (a
+    small set in practice); only that set is joined back to the fact rows, so
+    the fact never meets the whole dimension and a hot key joins nothing big.
     """
     flagged = fact
     labels = [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in null_columns]
     for column, keys in references.items():
-        mark = f"_has_{column}"
-        ref = keys.select(column).where(F.col(column).isNotNull()).distinct() \
-            .withColumn(mark, F.lit(True))
-        flagged = flagged.join(ref, column, "left")
-        labels.append(F.when(F.col(column).isNotNull() & F.col(mark).isNull(),
-                             F.lit(f"orphan_{column}")))
+        mark = f"_orphan_{column}"
+        valid = keys.select(column).where(F.col(column).isNotNull())
+        orphans = (fact.select(column).where(F.col(column).isNotNull()).distinct()
+                   .join(valid, column, "left_anti").withColumn(mark, F.lit(True)))
+        flagged = flagged.join(orphans, column, "left")
+        labels.append(F.when(F.col(mark), F.lit(f"orphan_{column}")))
     reasons = F.array_sort(F.array_distinct(F.array_compact(F.array(*labels))))
     return flagged.select(*fact.columns, reasons.alias("reasons"))
 

@@ -31,7 +31,7 @@ def daily_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return analytics.by_category_month(_with_category(raw, current_sales(raw)))
+    return analytics.by_category_month(current_sales(raw), raw["dimproduct"])
 
 
 def revenue_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,9 +41,7 @@ def revenue_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_rollup_region_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    sales = analytics.with_attribute(_with_category(raw, current_sales(raw)), raw["dimsalesperson"],
-                                     "salesperson_id", "region")
-    return analytics.region_category_rollup(sales)
+    return analytics.region_category_rollup(current_sales(raw), raw["dimsalesperson"], raw["dimproduct"])
 
 
 def top_products_per_month(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -53,8 +51,8 @@ def top_products_per_month(spark: SparkSession, tables_dir: str, k: int = 5) ->
 def salesperson_rank_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
     sales = current_sales(raw).where(F.col("salesperson_id").isNotNull() & F.col("date").isNotNull())
-    sales = analytics.with_attribute(sales, raw["dimsalesperson"], "salesperson_id", "region")
-    return analytics.salesperson_ranks(sales).select("region", "year", "salesperson_id", "amount", "rank")
+    return analytics.salesperson_ranks(sales, raw["dimsalesperson"]).select(
+        "region", "year", "salesperson_id", "amount", "rank")
 
 
 def _dated_customer_sales(raw: RawTables) -> DataFrame:
@@ -76,7 +74,7 @@ def running_total_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
 def yoy_growth_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
     sales = current_sales(raw).where(F.col("date").isNotNull())
-    return analytics.yoy_growth(_with_category(raw, sales))
+    return analytics.yoy_growth(sales, raw["dimproduct"])
 
 
 def product_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +109,7 @@ FORECAST_HORIZON = [(2024, 10), (2024, 11), (2024, 12)]
 def sales_forecast_category(spark: SparkSession, tables_dir: str, train_end=(2024, 9),
                             horizon=None) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    monthly = analytics.by_category_month(_with_category(raw, current_sales(raw)))
+    monthly = analytics.by_category_month(current_sales(raw), raw["dimproduct"])
     monthly = monthly.where(F.col("year").isNotNull())
     return timeseries.seasonal_forecast(monthly, "category", train_end, horizon or FORECAST_HORIZON)
 
