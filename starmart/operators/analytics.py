@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import trim_lower
+from starmart.operators.joins import skew_safe_join
 from starmart.operators.views import RAW_LOAD_TIME, newest_rows
 
 AMOUNT_SUM = "decimal(28,2)"
@@ -219,13 +220,14 @@ def as_of_join(facts: DataFrame, dim: DataFrame, key: str, fact_time: str, dim_t
 
     The dimension is turned into non-overlapping validity intervals per key;
     each fact row matches at most one interval through an equi-join on the
-    key with a range condition.  A hot key is split by adaptive skew-join
-    handling, its interval rows being few.
+    key with a range condition.  Rows of hot keys are salted and spread over
+    many join partitions (their interval rows being few, they are copied),
+    so an account with a third of the sales does not land in one task.
     """
     iv = version_intervals(dim, key, dim_time, attrs, tiebreak).withColumnRenamed(key, "_k")
-    cond = ((F.col(key) == F.col("_k")) & (F.col(fact_time) >= F.col("_from")) &
-            (F.col("_to").isNull() | (F.col(fact_time) < F.col("_to"))))
-    return facts.join(iv, cond, "left").drop("_k", "_from", "_to")
+    in_range = ((F.col(fact_time) >= F.col("_from")) &
+                (F.col("_to").isNull() | (F.col(fact_time) < F.col("_to"))))
+    return skew_safe_join(facts, iv, key, "_k", "left", in_range).drop("_k", "_from", "_to")
 
 
 def price_changes(products: DataFrame, key: str = "product_id", loaded_at: str = "_fivetran_synced") -> DataFrame:

@@ -5,8 +5,10 @@ fact row with a null or unknown key drops out and a dimension key stored twice
 multiplies it.  They group by names, not ids, so namesakes merge.  Join
 algorithms are left to Catalyst and adaptive execution: a dimension is
 broadcast only when its measured size is under the broadcast threshold, and
-otherwise the join shuffles, with AQE splitting the partition of a hot
-customer.  Output order is part of each mart's definition and comes last.
+otherwise the join shuffles.  The customer join salts the rows of hot
+customers (found with a one-pass frequent-items sketch) so no single task
+gets a hot account's sales.  Output order is part of each mart's
+definition and comes last.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import skew_safe_join
+
 AMOUNT_SUM = "decimal(28,2)"
 
 
@@ -21,15 +25,21 @@ def _sum_amount(c: str) -> F.Column:
     return F.sum(c).cast(AMOUNT_SUM)
 
 
+def join_customers(fact: DataFrame, customer: DataFrame) -> DataFrame:
+    """Inner join of sale rows with customer rows, hot customers split over many tasks."""
+    cust = customer.select(F.col("customer_id").alias("_cid"), "customer_name")
+    return skew_safe_join(fact, cust, "customer_id", "_cid").drop("_cid")
+
+
 def star_join(fact: DataFrame, salesperson: DataFrame, product: DataFrame, customer: DataFrame,
               date: DataFrame) -> DataFrame:
     """Fact rows joined to their salesperson, product, customer and date rows."""
     f = fact.select("sales_id", "salesperson_id", "product_id", "customer_id", "date", "quantity",
                     "total_amount")
-    joined = (f.join(salesperson.select("salesperson_id", "salesperson_name"), "salesperson_id")
-              .join(product.select("product_id", "product_name"), "product_id")
-              .join(customer.select("customer_id", "customer_name"), "customer_id")
-              .join(date.select("date"), "date"))
+    joined = join_customers(
+        f.join(salesperson.select("salesperson_id", "salesperson_name"), "salesperson_id")
+        .join(product.select("product_id", "product_name"), "product_id"), customer) \
+        .join(date.select("date"), "date")
     return joined.select("sales_id", "salesperson_name", "product_name", "customer_name", "date",
                          "quantity", "total_amount")
 
@@ -61,8 +71,7 @@ def customer_monthly_purchases(fact: DataFrame, customer: DataFrame, product: Da
     joined, so sales with an unknown salesperson still count.
     """
     f = fact.select("customer_id", "product_id", "date", "quantity", "total_amount")
-    j = (f.join(customer.select("customer_id", "customer_name"), "customer_id")
-         .join(product.select("product_id", "product_name"), "product_id")
+    j = (join_customers(f.join(product.select("product_id", "product_name"), "product_id"), customer)
          .join(date.select("date"), "date"))
     out = monthly_rollup(j)
     return order_customer_monthly(out) if ordered else out
