@@ -77,15 +77,26 @@ def micros_between(start: Column, end: Column) -> Column:
     return epoch_micros(end) - epoch_micros(start)
 
 
+def time_of_day_micros(ts: Column) -> Column:
+    """Microseconds since midnight of a ``timestamp_ntz`` (from its fields)."""
+    return (F.hour(ts).cast("bigint") * HOUR_US + F.minute(ts).cast("bigint") * 60_000_000
+            + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint"))
+
+
 def run_index(ts: Column, first: dt.datetime, runs: int) -> Column:
     """Index of the first daily run at or after ``ts`` (0 for ``ts`` up to the first run).
 
     Null for a ``ts`` after the last run.  A null ``ts`` maps to run 0, since
-    every run's source holds the rows with no load time.
+    every run's source holds the rows with no load time.  Runs fall at the
+    same time of day, so the index is the number of days from the first run's
+    date, plus one when ``ts`` is later in its day than the run time.  The
+    expression is kept small because Catalyst copies it into every filter
+    and projection that uses it.
     """
-    delta_us = micros_between(ntz(first), ts)
-    idx = F.when(ts.isNull() | (delta_us <= 0), F.lit(0)).otherwise(
-        F.floor((delta_us + F.lit(DAY_US - 1)) / F.lit(DAY_US)).cast("int"))
+    first_tod = (first - first.replace(hour=0, minute=0, second=0, microsecond=0)) // dt.timedelta(microseconds=1)
+    days = F.datediff(F.to_date(ts), F.lit(first.date().isoformat()).cast("date"))
+    idx = F.greatest(days + (time_of_day_micros(ts) > F.lit(first_tod)).cast("int"), F.lit(0))
+    idx = F.coalesce(idx, F.lit(0))
     return F.when(idx < runs, idx)
 
 
