@@ -65,12 +65,16 @@ def upsert_incremental(store: TableStore, name: str, source: DataFrame, key: str
     batch of newer rows replaces the stored rows of its keys.
     """
     target = store.read(name)
-    if target is None or full_refresh or target.isEmpty():
+    if target is None or full_refresh:
+        return store.replace(name, source)
+    # Row count and newest load time in one pass, read before anything is written.
+    stats = target.agg(F.count(F.lit(1)).alias("n"), F.max(loaded_at).alias("cursor")).first()
+    if stats.n == 0:
         return store.replace(name, source)
     changes = schema_changes(source.schema, target.schema)
     if changes:
         raise SchemaDriftError(changes)
-    cursor = high_water_mark(target, loaded_at)
+    cursor = stats.cursor
     batch = source.where(F.col(loaded_at) > F.lit(cursor).cast(source.schema[loaded_at].dataType)) \
         if cursor is not None else source.where(F.col(loaded_at).isNotNull())
     if batch.isEmpty():
