@@ -28,7 +28,7 @@ from starmart.sources.tables import read_table
 
 MARK = "▁"
 # A task starts a new table beyond this many words; later words are then segmented anew.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 250_000
 
 
 def marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
