@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructField, StructType
 
 from starmart.storage import shared_root
 
@@ -82,7 +84,24 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
 
 
 def replace_last(batches: Iterable[pa.RecordBatch], make, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Replace each block's last column by the list of values that ``make`` returns for it."""
+    """Replace each block's last column by what ``make`` returns for it: a list of values or an Arrow array."""
     for block in blocks(batches):
         *kept, last = block.columns
-        yield pa.RecordBatch.from_arrays([*kept, pa.array(make(last), type=schema.field(len(kept)).type)], schema=schema)
+        made = make(last)
+        made = made if isinstance(made, pa.Array) else pa.array(made, type=schema.field(len(kept)).type)
+        yield pa.RecordBatch.from_arrays([*kept, made], schema=schema)
+
+
+def with_made(df: DataFrame, source: str, name: str, kind: DataType, prepare) -> DataFrame:
+    """``df`` with a new column ``name`` made from column ``source``, a block of rows at a time.
+
+    ``prepare`` runs once in each task and returns the function that turns an
+    Arrow array of ``source``'s values into those of the new column.
+    """
+    schema = StructType([*df.schema.fields, StructField(name, kind)])
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return replace_last(batches, prepare(), arrow)
+
+    return df.withColumn(free_name(df, "_input"), F.col(f"`{source}`")).mapInArrow(run, schema)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +19,9 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType
 
-from starmart.llm.common import free_name, replace_last
+from starmart.llm.common import with_made
 from starmart.sources.tables import read_table
 
 MARK = "▁"
@@ -99,18 +97,6 @@ def separable(processor: sentencepiece.SentencePieceProcessor) -> bool:
     return not any(MARK in piece.lstrip(MARK) for piece in pieces)
 
 
-def _mapped(df: DataFrame, source: str, name: str, kind, make) -> DataFrame:
-    """``df`` with a new column ``name`` that ``make`` computes from arrays of ``source``'s values."""
-    work = free_name(df, "_input")
-    schema = StructType([*df.schema.fields, StructField(name, kind)])
-    arrow = to_arrow_schema(schema)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return replace_last(batches, make(), arrow)
-
-    return df.withColumn(work, F.col(f"`{source}`")).mapInArrow(run, schema)
-
-
 def encode(docs: DataFrame, model: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Add ``ids_col``: the text's token ids between the begin and end ids.
 
@@ -129,7 +115,7 @@ def encode(docs: DataFrame, model: str, text_col: str = "text", ids_col: str = "
         segmenter = Segmenter(processor)
         return lambda texts: [first + ids + last for ids in segmenter.encode(texts.fill_null(""))]
 
-    return _mapped(docs.drop(ids_col) if ids_col != text_col else docs, text_col, ids_col, BinaryType(), make)
+    return with_made(docs.drop(ids_col) if ids_col != text_col else docs, text_col, ids_col, BinaryType(), make)
 
 
 def decode(encoded: DataFrame, model: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -141,7 +127,7 @@ def decode(encoded: DataFrame, model: str, ids_col: str = "ids", text_col: str =
         return lambda rows: processor.decode([np.frombuffer(ids, "<u4").tolist() for ids in rows.fill_null(b"").to_pylist()],
                                              num_threads=1)
 
-    return _mapped(encoded.drop(text_col), ids_col, text_col, StringType(), make)
+    return with_made(encoded.drop(text_col), ids_col, text_col, StringType(), make)
 
 
 def default_model() -> str:

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import blocks, stored, utf8
+from starmart.llm.common import blocks, free_name, stored, utf8
 from starmart.llm.components import connected_components
 from starmart.sources.tables import read_table
 
@@ -187,6 +187,17 @@ def near_duplicates(docs: DataFrame, words: int = 4, bits: int = 4, id_col: str
         "doc_id", "fingerprint", "component_id")
 
 
+def drop_near_copies(docs: DataFrame, words: int = 4, bits: int = 4) -> DataFrame:
+    """One row of every near-duplicate group in ``docs``, the first in stored order, with all its columns.
+
+    ``docs`` must return its rows in the same order each time it is read, as a stored table does.
+    """
+    row = free_name(docs, "_row")
+    rows = docs.withColumn(row, F.monotonically_increasing_id())
+    first = near_duplicates(rows, words, bits, id_col=row).where("doc_id = component_id")
+    return rows.join(first.select(F.col("doc_id").alias(row)), row, "left_semi").drop(row)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document: 4-word shingles, fingerprints within 4 bits."""
     found = near_duplicates(read_table(spark, folder, "documents"))
