@@ -72,6 +72,11 @@ def bounded_sample(df: DataFrame, key: Column, rows: int, seed: int = 1) -> Data
     return df.where(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(span)) < int(span * rows / total))
 
 
+def in_held_out_fold(key: Column) -> Column:
+    """Whether a row belongs to the quarter that no model learns from; a null key doesn't."""
+    return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
 def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the last column of each block holds about ``size`` bytes, or is one longer row."""
     for batch in batches:
