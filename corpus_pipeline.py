@@ -38,10 +38,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, their number, and whether decoding them gives the text back."""
-    model = pieces.default_model()
-    coded = pieces.decode(pieces.encode(docs.select("doc_id", "source", "lang", "text"), model), model)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "source", "lang", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+    coded = pieces.encode_and_decode(docs.select("doc_id", "source", "lang", "text"), pieces.default_model())
+    same = F.col("tokens.decoded") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "source", "lang", "tokens.ids", (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
                         same.alias("lossless"))
 
 

@@ -18,6 +18,8 @@ from starmart.storage import shared_root
 _ROW_BITS = 33
 # Text that a task works on at a time; its arrays take a few times as much memory.
 BLOCK_BYTES = 4 << 20
+# Rows that Spark sends to Python at a time.
+BATCH_ROWS = 1_000
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -97,6 +99,18 @@ def replace_last(batches: Iterable[pa.RecordBatch], make, schema: pa.Schema) ->
         yield pa.RecordBatch.from_arrays([*kept, made], schema=schema)
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after making sure that Spark hands few rows at a time to Python.
+
+    Spark's default of 10,000 rows suits numbers; as many long texts would
+    not fit into a worker's memory.  A smaller setting is left as it is.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return df
+
+
 def with_made(df: DataFrame, source: str, name: str, kind: DataType, prepare) -> DataFrame:
     """``df`` with a new column ``name`` made from column ``source``, a block of rows at a time.
 
@@ -109,4 +123,4 @@ def with_made(df: DataFrame, source: str, name: str, kind: DataType, prepare) ->
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return replace_last(batches, prepare(), arrow)
 
-    return df.withColumn(free_name(df, "_input"), F.col(f"`{source}`")).mapInArrow(run, schema)
+    return small_batches(df).withColumn(free_name(df, "_input"), F.col(f"`{source}`")).mapInArrow(run, schema)

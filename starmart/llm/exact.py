@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import blocks, free_name, stored, utf8
+from starmart.llm.common import blocks, free_name, small_batches, stored, utf8
 from starmart.sources.tables import read_table
 
 PRIME = (1 << 31) - 1
@@ -82,7 +82,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     row = F.col(f"`{row_col}`") if row_col else F.monotonically_increasing_id()
     kind = docs.select(f"`{id_col}`").schema[0].dataType.simpleString()
-    texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), row.alias("row"), utf8(text_col).alias("text"))
+    texts = small_batches(docs).select(F.col(f"`{id_col}`").alias("doc_id"), row.alias("row"), utf8(text_col).alias("text"))
 
     parts_schema = pa.schema({"print": pa.int64(), "length": pa.int64(), "part": pa.int32(), "chunk": pa.binary()})
 

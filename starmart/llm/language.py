@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from starmart.llm.common import blocks, bounded_sample, in_held_out_fold, stored, with_made
+from starmart.llm.common import blocks, bounded_sample, in_held_out_fold, small_batches, stored, with_made
 from starmart.llm.words import words_of
 from starmart.sources.tables import read_table
 
@@ -113,7 +113,7 @@ def label_words(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nd
 def fit(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id",
         fit_rows: int = FIT_ROWS) -> LanguageModel:
     """Count letter triples in at most about ``fit_rows`` documents whose language is known, chosen by their ids' hash."""
-    known = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{lang_col}`").cast("string").alias("lang"),
+    known = small_batches(docs).select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{lang_col}`").cast("string").alias("lang"),
                         F.col(f"`{text_col}`").cast("string").alias("text")).dropna(subset=["lang", "text"])
     sample = stored(bounded_sample(known, F.col("id"), fit_rows).select("lang", "text"))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import struct
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from starmart.llm.common import with_made
 from starmart.sources.tables import read_table
@@ -97,37 +98,65 @@ def separable(processor: sentencepiece.SentencePieceProcessor) -> bool:
     return not any(MARK in piece.lstrip(MARK) for piece in pieces)
 
 
-def encode(docs: DataFrame, model: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """Add ``ids_col``: the text's token ids between the begin and end ids.
+class Tokenizer:
+    """Encodes and decodes blocks of texts with the vocabulary in ``proto``."""
 
-    Ids are stored as little-endian unsigned 32-bit integers in a binary
-    column, the layout that training shards use.  A null text counts as empty
-    and gives the begin and end ids only.  All other columns are kept; one
-    that already has the name of ``ids_col`` is replaced.
-    """
+    def __init__(self, proto: bytes):
+        self.processor = sentencepiece.SentencePieceProcessor(model_proto=proto)
+        self.segmenter = Segmenter(self.processor)
+        self.first, self.last = (np.array([i], "<u4").tobytes() for i in (self.processor.bos_id(), self.processor.eos_id()))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        return [self.first + ids + self.last for ids in self.segmenter.encode(texts.fill_null(""))]
+
+    def decode(self, rows: Iterable[bytes | None]) -> list[str]:
+        return self.processor.decode([np.frombuffer(ids or b"", "<u4").tolist() for ids in rows], num_threads=1)
+
+
+def _checked(model: str) -> bytes:
     proto = _load(model)
     if not separable(sentencepiece.SentencePieceProcessor(model_proto=proto)):
         raise ValueError("this vocabulary has pieces that run across white space; words can't be segmented alone")
+    return proto
 
-    def make():
-        processor = sentencepiece.SentencePieceProcessor(model_proto=proto)
-        first, last = (np.array([i], "<u4").tobytes() for i in (processor.bos_id(), processor.eos_id()))
-        segmenter = Segmenter(processor)
-        return lambda texts: [first + ids + last for ids in segmenter.encode(texts.fill_null(""))]
 
-    return with_made(docs.drop(ids_col) if ids_col != text_col else docs, text_col, ids_col, BinaryType(), make)
+def encode(docs: DataFrame, model: str, text_col: str = "text", name: str = "ids") -> DataFrame:
+    """``docs`` with a new column ``name``: the text's token ids between the begin and end ids.
 
+    Ids are stored as little-endian unsigned 32-bit integers in a binary
+    column, the layout that training shards use.  A null text counts as empty
+    and gives the begin and end ids only.
+    """
+    proto = _checked(model)
+    return with_made(docs, text_col, name, BinaryType(), lambda: Tokenizer(proto).encode)
 
-def decode(encoded: DataFrame, model: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
-    """Add ``text_col``: the text that the ids in ``ids_col`` stand for; null ids give an empty text."""
+
+def decode(encoded: DataFrame, model: str, ids_col: str = "ids", name: str = "decoded") -> DataFrame:
+    """``encoded`` with a new column ``name``: the text that the ids stand for; null ids give an empty text."""
     proto = _load(model)
 
-    def make():
-        processor = sentencepiece.SentencePieceProcessor(model_proto=proto)
-        return lambda rows: processor.decode([np.frombuffer(ids, "<u4").tolist() for ids in rows.fill_null(b"").to_pylist()],
-                                             num_threads=1)
+    def prepare():
+        tokenizer = Tokenizer(proto)
+        return lambda rows: tokenizer.decode(rows.to_pylist())
+
+    return with_made(encoded, ids_col, name, StringType(), prepare)
+
+
+def encode_and_decode(docs: DataFrame, model: str, text_col: str = "text", name: str = "tokens") -> DataFrame:
+    """``docs`` with a new column ``name`` of ``ids`` and ``decoded``, as ``encode`` and ``decode`` give them, in one pass."""
+    proto = _checked(model)
+    kind = StructType([StructField("ids", BinaryType()), StructField("decoded", StringType())])
+
+    def prepare():
+        tokenizer = Tokenizer(proto)
+
+        def make(texts: pa.Array) -> pa.Array:
+            ids = tokenizer.encode(texts)
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(tokenizer.decode(ids), pa.string())],
+                                              ["ids", "decoded"])
+        return make
 
-    return with_made(encoded.drop(text_col), ids_col, text_col, StringType(), make)
+    return with_made(docs, text_col, name, kind, prepare)
 
 
 def default_model() -> str:
@@ -137,10 +166,10 @@ def default_model() -> str:
 
 def token_digests(docs: DataFrame, model: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, per document."""
-    coded = decode(encode(docs.select("doc_id", "text"), model).drop("text"), model)
-    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                        F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    ids = F.col("tokens.ids")
+    return encode_and_decode(docs.select("doc_id", "text"), model).select(
+        "doc_id", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2(F.col("tokens.decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def encoded_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import blocks, free_name, stored, utf8
+from starmart.llm.common import blocks, free_name, small_batches, stored, utf8
 from starmart.llm.components import connected_components
 from starmart.sources.tables import read_table
 
@@ -71,7 +71,7 @@ def fingerprints(docs: DataFrame, words: int = 4, id_col: str = "doc_id", text_c
             yield pa.RecordBatch.from_arrays([block.column(0), pa.array(made.view(np.int64))], ["doc_id", "fingerprint"])
 
     kind = docs.select(f"`{id_col}`").schema[0].dataType.simpleString()
-    return docs.select(F.col(f"`{id_col}`").alias("doc_id"), utf8(text_col).alias("text")).mapInArrow(
+    return small_batches(docs).select(F.col(f"`{id_col}`").alias("doc_id"), utf8(text_col).alias("text")).mapInArrow(
         run, f"doc_id {kind}, fingerprint long")
 
 

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import bounded_sample, utf8
+from starmart.llm.common import bounded_sample, small_batches, utf8
 from starmart.sources.tables import read_table
 
 LENGTH = 50
@@ -274,7 +274,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     must return its rows in the same order each time it is read, as a stored
     table does.  Other columns are ignored.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{id_col}`").cast("long").alias("doc_id"),
+    texts = small_batches(docs).select(F.monotonically_increasing_id().alias("row"), F.col(f"`{id_col}`").cast("long").alias("doc_id"),
                         utf8(text_col).alias("text"))
     texts = texts.select(F.floor(F.col("row") / BLOCK_ROWS).cast("long").alias("block"), "row", "doc_id", "text")
 

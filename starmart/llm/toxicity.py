@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
-from starmart.llm.common import blocks, bounded_sample, free_name, stored, with_made
+from starmart.llm.common import blocks, bounded_sample, free_name, small_batches, stored, with_made
 from starmart.llm.words import words_of
 from starmart.sources.tables import read_table
 
@@ -109,7 +109,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
     """
     known = labels.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{label_col}`").cast("int").alias("_toxic")).dropna()
     known = bounded_sample(known.groupBy("_id").agg(F.max("_toxic").alias("_toxic")), F.col("_id"), fit_rows)
-    texts = docs.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
+    texts = small_batches(docs).select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     # The sample's size is bounded by fit_rows, so it can be sent to the documents.
     sample = stored(texts.join(F.broadcast(known), "_id").select(F.col("_toxic").alias("toxic"), "text"))
 
