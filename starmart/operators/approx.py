@@ -38,9 +38,12 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01) -> DataFr
             .where(F.col("share_approx") >= min_share))
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def sample_rows(table: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability ``fraction``.
 
-    The same seed over the same input files gives the same rows.
+    ``table`` is read straight from Parquet files.  A row is kept by a hash of
+    the seed, its file's name and its place in the file, so the same seed over
+    the same files gives the same rows however the files are split into tasks.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.substring_index("_metadata.file_path", "/", -1), "_metadata.row_index")
+    return table.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))

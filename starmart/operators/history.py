@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.clock import ntz, run_index
+from starmart.functions.clock import epoch_micros, ntz, run_index
 from starmart.operators.views import LOAD_TIME
 
 VERSION_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
@@ -33,28 +33,25 @@ class SnapshotSourceError(ValueError):
 
 
 def version_id(key: str, updated_at: str) -> F.Column:
-    stamp = F.date_format(F.col(updated_at), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    # A plain cast keeps the wall-clock time in any session zone; it leaves out closing zeros.
+    text = F.col(updated_at).cast("string")
+    stamp = F.rpad(F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
     return F.md5(F.concat_ws("|", F.col(key).cast("string"), stamp))
 
 
 def _newest_per_group(rows: DataFrame, group, loaded_at: str, attrs) -> DataFrame:
     """Per group, the newest row, plus a flag for differing rows tied at that time.
 
-    One aggregate: the largest and the smallest attribute hash among the rows
-    at the newest load time differ only if those rows differ.
+    One aggregate: the greatest and the least attributes among the rows at
+    the newest load time differ only if those rows differ.
     """
-    h = F.xxhash64(*[F.col(a) for a in attrs]) if attrs else F.lit(0)
-    picked = (rows.withColumn("_h", h)
-              .groupBy(*group)
-              .agg(F.max_by(F.struct(*[F.col(a) for a in attrs]), F.struct(F.col(loaded_at), F.col("_h")))
-                   .alias("_row"),
-                   F.max(loaded_at).alias(loaded_at),
-                   F.max_by(F.col("_h"), F.struct(F.col(loaded_at), F.col("_h"))).alias("_hi"),
-                   F.max_by(F.bitwise_not("_h"), F.struct(F.col(loaded_at), F.bitwise_not("_h")))
-                   .alias("_lo"),
-                   F.count("*").alias("_rows")))
-    return picked.select(*group, loaded_at, *[F.col(f"_row.{a}").alias(a) for a in attrs],
-                         (F.col("_hi") != F.bitwise_not("_lo")).alias("_tied"), "_rows")
+    row = F.struct(*[F.col(a) for a in attrs])
+    picked = rows.groupBy(*group).agg(
+        F.max(F.struct(F.col(loaded_at).alias("at"), row.alias("row"))).alias("_high"),
+        F.min(F.struct((-epoch_micros(F.col(loaded_at))).alias("at"), row.alias("row"))).alias("_low"),
+        F.count("*").alias("_rows"))
+    return picked.select(*group, F.col("_high.at").alias(loaded_at), *[F.col(f"_high.row.{a}").alias(a) for a in attrs],
+                         (~F.col("_high.row").eqNullSafe(F.col("_low.row"))).alias("_tied"), "_rows")
 
 
 def _fail_on_bad_source(newest: DataFrame, key: str) -> None:

@@ -5,9 +5,9 @@ fact row with a null or unknown key drops out and a dimension key stored twice
 multiplies it.  They group by names, not ids, so namesakes merge.  Join
 algorithms are left to Catalyst and adaptive execution: a dimension is
 broadcast only when its measured size is under the broadcast threshold, and
-otherwise the join shuffles.  The customer join salts the rows of hot
-customers (found with a one-pass frequent-items sketch) so no single task
-gets a hot account's sales.  Output order is part of each mart's
+otherwise the join shuffles.  The marts total sales by id first; the star join,
+which keeps every sale, salts the rows of hot customers (found with a one-pass
+frequent-items sketch) so no single task gets a hot account's sales.  Output order is part of each mart's
 definition and comes last.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import skew_safe_join
+from starmart.operators.joins import frequent_keys, skew_safe_join
 
 AMOUNT_SUM = "decimal(28,2)"
 
@@ -25,38 +25,43 @@ def _sum_amount(c: str) -> F.Column:
     return F.sum(c).cast(AMOUNT_SUM)
 
 
-def join_customers(fact: DataFrame, customer: DataFrame) -> DataFrame:
-    """Inner join of sale rows with customer rows, hot customers split over many tasks."""
-    cust = customer.select(F.col("customer_id").alias("_cid"), "customer_name")
-    return skew_safe_join(fact, cust, "customer_id", "_cid").drop("_cid")
-
-
 def star_join(fact: DataFrame, salesperson: DataFrame, product: DataFrame, customer: DataFrame,
               date: DataFrame) -> DataFrame:
     """Fact rows joined to their salesperson, product, customer and date rows."""
     f = fact.select("sales_id", "salesperson_id", "product_id", "customer_id", "date", "quantity",
                     "total_amount")
-    joined = join_customers(
-        f.join(salesperson.select("salesperson_id", "salesperson_name"), "salesperson_id")
-        .join(product.select("product_id", "product_name"), "product_id"), customer) \
-        .join(date.select("date"), "date")
+    sold = (f.join(salesperson.select("salesperson_id", "salesperson_name"), "salesperson_id")
+            .join(product.select("product_id", "product_name"), "product_id"))
+    cust = customer.select(F.col("customer_id").alias("_cid"), "customer_name")
+    # Hot customers are looked for in the bare key column, before any join.
+    hot = frequent_keys(fact.select("customer_id"), "customer_id")
+    joined = skew_safe_join(sold, cust, "customer_id", "_cid", hot=hot).join(date.select("date"), "date")
     return joined.select("sales_id", "salesperson_name", "product_name", "customer_name", "date",
                          "quantity", "total_amount")
 
 
+def _totals(rows: DataFrame, keys, quantity: str, amount: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("quantity").alias(quantity), _sum_amount("total_amount").alias(amount))
+
+
 def sales_person_product(fact: DataFrame, salesperson: DataFrame, product: DataFrame,
                          customer: DataFrame, date: DataFrame, ordered: bool = True) -> DataFrame:
     """Total quantity and amount by salesperson, product, customer and day.
 
+    Sales are totalled by id before names are attached, so a hot account joins
+    with a row per product and day, and a key stored twice still counts twice.
     Ordered by salesperson name, product name, day and customer name, nulls
     last; the customer name makes the order total.
     """
-    j = star_join(fact, salesperson, product, customer, date)
-    out = (j.groupBy("salesperson_name", "product_name", "customer_name", "date")
-           .agg(F.sum("quantity").alias("totalquantitysold"),
-                _sum_amount("total_amount").alias("totalsalesamount"))
-           .select("salesperson_name", "product_name", "totalquantitysold", "totalsalesamount",
-                   "customer_name", F.col("date").alias("salesdate")))
+    sold = _totals(fact, ("salesperson_id", "product_id", "customer_id", "date"), "quantity", "total_amount")
+    named = (sold.join(date.select("date"), "date")
+             .join(salesperson.select("salesperson_id", "salesperson_name"), "salesperson_id")
+             .join(product.select("product_id", "product_name"), "product_id")
+             .join(customer.select("customer_id", "customer_name"), "customer_id"))
+    out = _totals(named, ("salesperson_name", "product_name", "customer_name", "date"),
+                  "totalquantitysold", "totalsalesamount")
+    out = out.select("salesperson_name", "product_name", "totalquantitysold", "totalsalesamount",
+                     "customer_name", F.col("date").alias("salesdate"))
     if ordered:
         out = out.orderBy(*[F.asc_nulls_last(c) for c in
                             ("salesperson_name", "product_name", "salesdate", "customer_name")])
@@ -68,26 +73,19 @@ def customer_monthly_purchases(fact: DataFrame, customer: DataFrame, product: Da
     """Quantity and amount per customer name, product name, year and month.
 
     Year and month come from the matched date itself; the salesperson is not
-    joined, so sales with an unknown salesperson still count.
-    """
-    f = fact.select("customer_id", "product_id", "date", "quantity", "total_amount")
-    j = (join_customers(f.join(product.select("product_id", "product_name"), "product_id"), customer)
-         .join(date.select("date"), "date"))
-    out = monthly_rollup(j)
-    return order_customer_monthly(out) if ordered else out
-
-
-def monthly_rollup(joined: DataFrame) -> DataFrame:
-    """Group joined sale rows by customer name, product name, year and month.
-
-    The date is cast to ``date`` first, so a text date column works too and a
-    malformed one fails the query (ANSI cast) instead of grouping as null.
+    joined, so sales with an unknown salesperson still count.  Sales are
+    totalled by customer id, product id and month before names are attached.
+    A text date is cast first; a malformed one fails the query (ANSI cast)
+    instead of grouping as null.
     """
     day = F.col("date").cast("date")
-    return (joined.groupBy("customer_name", "product_name",
-                           F.year(day).alias("year"), F.month(day).alias("month"))
-            .agg(F.sum("quantity").alias("totalquantitypurchased"),
-                 _sum_amount("total_amount").alias("totalspent")))
+    dated = fact.join(date.select("date"), "date").select(
+        "customer_id", "product_id", F.year(day).alias("year"), F.month(day).alias("month"), "quantity", "total_amount")
+    sold = _totals(dated, ("customer_id", "product_id", "year", "month"), "quantity", "total_amount")
+    named = (sold.join(product.select("product_id", "product_name"), "product_id")
+             .join(customer.select("customer_id", "customer_name"), "customer_id"))
+    out = _totals(named, ("customer_name", "product_name", "year", "month"), "totalquantitypurchased", "totalspent")
+    return order_customer_monthly(out) if ordered else out
 
 
 def order_customer_monthly(df: DataFrame) -> DataFrame:

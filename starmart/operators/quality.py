@@ -77,14 +77,15 @@ def source_freshness(sources: dict[str, DataFrame], loaded_at: str, run_ts,
                     .when(F.col("_age_us") > warn_after_us, "warn").otherwise("pass").alias("status")))
 
 
-def with_reasons(fact: DataFrame, null_columns, references) -> DataFrame:
+def with_reasons(fact: DataFrame, null_columns, references, store) -> DataFrame:
     """Add ``reasons``: sorted, distinct 'null_<col>' and 'orphan_<col>' labels per row.
 
     ``references`` maps a fact column to a DataFrame of valid keys (one
     column named like the fact column).  For each reference the fact's
     distinct keys are anti-joined with it first, giving the orphan keys (a
-    small set in practice); only that set is joined back to the fact rows, so
-    the fact never meets the whole dimension and a hot key joins nothing big.
+    small set in practice).  Each set is written to ``store`` first, so its real
+    size is known when it is joined back: Spark sends it to the fact rows if it
+    is small, and the fact isn't shuffled.
     """
     flagged = fact
     labels = [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in null_columns]
@@ -93,6 +94,7 @@ def with_reasons(fact: DataFrame, null_columns, references) -> DataFrame:
         valid = keys.select(column).where(F.col(column).isNotNull())
         orphans = (fact.select(column).where(F.col(column).isNotNull()).distinct()
                    .join(valid, column, "left_anti").withColumn(mark, F.lit(True)))
+        orphans = store.replace(f"orphans_{column}", orphans)
         flagged = flagged.join(orphans, column, "left")
         labels.append(F.when(F.col(mark), F.lit(f"orphan_{column}")))
     reasons = F.array_sort(F.array_distinct(F.array_compact(F.array(*labels))))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions.clock import ntz, run_index
 from starmart.operators.cursors import high_water_mark
 from starmart.storage import TableStore
 
@@ -75,7 +76,7 @@ def upsert_incremental(store: TableStore, name: str, source: DataFrame, key: str
     if changes:
         raise SchemaDriftError(changes)
     cursor = stats.cursor
-    batch = source.where(F.col(loaded_at) > F.lit(cursor).cast(source.schema[loaded_at].dataType)) \
+    batch = source.where(F.col(loaded_at) > ntz(cursor)) \
         if cursor is not None else source.where(F.col(loaded_at).isNotNull())
     if batch.isEmpty():
         return target
@@ -104,14 +105,12 @@ def catch_up_upsert(target: DataFrame | None, source: DataFrame, key: str, loade
     several rows of one key in that run are all kept.  With no ``target`` the
     first run is a full build, so rows without a load time enter there.
     """
-    from starmart.functions.clock import run_index
-
     idx = run_index(F.col(loaded_at), first_run, runs)
     if target is None:
         rows = source
     else:
         cursor = high_water_mark(target, loaded_at)
-        newer = F.col(loaded_at) > F.lit(cursor).cast(source.schema[loaded_at].dataType) \
+        newer = F.col(loaded_at) > ntz(cursor) \
             if cursor is not None else F.col(loaded_at).isNotNull()
         rows = source.where(newer)
     rows = rows.withColumn("_run", idx).where(F.col("_run").isNotNull())

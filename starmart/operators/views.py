@@ -59,12 +59,10 @@ def newest_rows(df: DataFrame, key: str, loaded_at: str, tiebreak=()) -> DataFra
     A null load time is older than any time.  Rows tied on load time are
     decided by ``tiebreak`` columns, greatest first, nulls lowest; remaining
     columns decide last so the pick never depends on row order.  Implemented
-    as one hash-partitioned ``max_by`` aggregate, which combines map-side.
+    as one ``max`` over the row's columns in that order, which combines
+    map-side and carries every column once.
     """
     rest = [c for c in df.columns if c not in (key, loaded_at, *tiebreak)]
-    order = F.struct(*[F.col(c) for c in (loaded_at, *tiebreak, *rest)])
-    picked = (df.where(F.col(key).isNotNull())
-              .groupBy(key)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in df.columns if c != key]), order).alias("_row")))
-    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in df.columns if c != key]) \
-        .select(*df.columns)
+    newest = F.max(F.struct(loaded_at, *tiebreak, *rest)).alias("_row")
+    picked = df.where(F.col(key).isNotNull()).groupBy(key).agg(newest)
+    return picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in df.columns])

@@ -200,12 +200,12 @@ QUARANTINE_NULL_COLUMNS = ("customer_id", "product_id", "salesperson_id", "date"
                            "total_amount")
 
 
-def screen_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def screen_sales(spark: SparkSession, tables_dir: str, store: TableStore) -> DataFrame:
     """Every sale row with its sorted list of failure reasons (empty when clean)."""
     raw = RawTables(spark, tables_dir)
     refs = {"customer_id": raw["dimcustomer"], "product_id": raw["dimproduct"],
             "salesperson_id": raw["dimsalesperson"], "date": raw["dimdate"]}
-    return quality.with_reasons(raw["salesfact"], QUARANTINE_NULL_COLUMNS, refs)
+    return quality.with_reasons(raw["salesfact"], QUARANTINE_NULL_COLUMNS, refs, store)
 
 
 def fact_quarantine(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -216,17 +216,15 @@ def fact_quarantine(spark: SparkSession, tables_dir: str, store: TableStore | No
     ``sales_quarantine`` are the two partitions of that write.
     """
     store = store or TableStore(spark, run_folder(spark, "quarantine"))
-    screened = screen_sales(spark, tables_dir).withColumn(
+    screened = screen_sales(spark, tables_dir, store).withColumn(
         "outcome", F.when(F.size("reasons") > 0, "quarantined").otherwise("clean"))
-    store.replace("sales_screened", screened, partition_by=("outcome",))
-    base = store.current_path("sales_screened")
-    return spark.read.parquet(f"{base}/outcome=quarantined").select(
-        "sales_id", views.RAW_LOAD_TIME, "reasons")
+    written = store.replace("sales_screened", screened, partition_by=("outcome",))
+    return written.where("outcome = 'quarantined'").select("sales_id", views.RAW_LOAD_TIME, "reasons")
 
 
 def clean_sales(spark: SparkSession, store: TableStore) -> DataFrame:
     """The clean sales table written by ``fact_quarantine``."""
-    return spark.read.parquet(f"{store.current_path('sales_screened')}/outcome=clean").drop("reasons")
+    return store.read("sales_screened").where("outcome = 'clean'").drop("reasons", "outcome")
 
 
 FACT_QUARANTINE_SQL = """
@@ -251,7 +249,7 @@ SELECT sales_id, _fivetran_synced, reasons FROM f WHERE len(reasons) > 0
 
 def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined sale rows per failure reason (a row with two reasons counts under both)."""
-    screened = screen_sales(spark, tables_dir)
+    screened = screen_sales(spark, tables_dir, TableStore(spark, run_folder(spark, "quarantine")))
     return (screened.select(F.explode("reasons").alias("reason"), "total_amount")
             .groupBy("reason").agg(F.count("*").alias("rows"),
                                    F.sum("total_amount").cast("decimal(28,2)").alias("amount")))

@@ -14,6 +14,7 @@ from starmart.functions.clock import ntz
 from starmart.operators import marts, views
 from starmart.operators.cursors import high_water_marks, rows_after, rows_newer_than, \
     with_ingestion_time, high_water_mark
+from starmart.operators.ranges import ROWS_PER_RANGE, RangeTable
 from starmart.operators.upsert import upsert_incremental
 from starmart.sources.tables import RawTables
 from starmart.storage import TableStore, run_folder
@@ -137,6 +138,15 @@ def fact_incremental(spark: SparkSession, tables_dir: str, first_run_before: str
     return upsert_incremental(store, FACT, source, "sales_id", views.LOAD_TIME)
 
 
+def fact_range_upsert(spark: SparkSession, tables_dir: str, first_run_before: str = "2024-01-01 00:00:00",
+                      rows_per_range: int = ROWS_PER_RANGE, store: TableStore | None = None) -> DataFrame:
+    """The same two fact runs over a fact stored in id ranges; the second rewrites only the ranges it touches."""
+    fact = RangeTable(_store(spark, store, "warehouse"), FACT, "sales_id")
+    source = views.src_factsales(RawTables(spark, tables_dir)["salesfact"], ordered=False)
+    fact.build(source.where(F.col(views.LOAD_TIME) < ntz(first_run_before)), rows_per_range)
+    return fact.upsert(source, views.LOAD_TIME)
+
+
 FACT_INCREMENTAL_SQL = """
 WITH src AS (
   SELECT _fivetran_synced AS fivetran_synced, sales_id, customer_id, product_id, salesperson_id,

@@ -4,8 +4,9 @@ Parquet has no MERGE or DELETE and Spark refuses to overwrite a path it is
 reading, so every replacing write goes to a fresh version folder
 ``<root>/<table>/version-<n>``.  A version counts only once Spark's job commit
 has written ``_SUCCESS`` into it, so a failed or half-written job can never
-become the table: readers always see the newest *complete* version.  Appends
-write into the current version with Spark's committer.
+become the table: readers always see the newest *complete* version.  Each append
+to a version is a folder of its own, ``<root>/<table>/append-<version>-<n>``, and
+counts under the same rule.
 
 The root must be a folder every executor can reach (HDFS, object store or a
 shared mount).  ``run_folder`` derives one from ``spark.checkpoint.dir``.
@@ -103,9 +104,17 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
+    def _appends(self, name: str) -> list[str]:
+        """Folders appended to the current version, complete or not, oldest first."""
+        start = f"append-{(self._versions(name) or [0])[-1]:08d}-"
+        return sorted(e for e, is_dir in list_dir(self.spark, f"{self.root}/{name}") if is_dir and e.startswith(start))
+
     def read(self, name: str) -> DataFrame | None:
         path = self.current_path(name)
-        return self.spark.read.parquet(path) if path else None
+        if path is None:
+            return None
+        added = [f"{self.root}/{name}/{e}" for e in self._appends(name)]
+        return self.spark.read.parquet(path, *(a for a in added if path_exists(self.spark, f"{a}/_SUCCESS")))
 
     def replace(self, name: str, df: DataFrame, partition_by=()) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return the stored table.
@@ -127,9 +136,10 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             return self.replace(name, df)
-        current = self.spark.read.parquet(path)
-        df.select(*current.columns).write.mode("append").parquet(path)
-        return self.spark.read.parquet(path)
+        version, taken = self._versions(name)[-1], self._appends(name)
+        number = int(taken[-1].rpartition("-")[2]) + 1 if taken else 1
+        df.select(*self.read(name).columns).write.parquet(f"{self.root}/{name}/append-{version:08d}-{number:08d}")
+        return self.read(name)
 
 
 def run_concurrently(fn, items, workers: int = 8) -> list:
