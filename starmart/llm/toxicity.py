@@ -74,7 +74,7 @@ def sparse_counts(texts: pa.Array, index: dict[str, int]) -> tuple[np.ndarray, n
 
 
 def fit_ordinal(rows: np.ndarray, feature: np.ndarray, value: np.ndarray, grade: np.ndarray, weight: np.ndarray,
-                features: list[str], steps: int = 400, rate: float = 0.1, ridge: float = 1e-4) -> OrdinalModel:
+                features: list[str], steps: int = 1_000, rate: float = 0.1, ridge: float = 1e-5) -> OrdinalModel:
     """Maximum likelihood by gradient steps with momentum and per-parameter scaling; ``rows`` index ``grade`` and ``weight``."""
     x = np.zeros((len(grade), len(features)))
     x[rows, feature] = value
