@@ -35,9 +35,10 @@ def skew_safe_join(large: DataFrame, small: DataFrame, large_key: str, small_key
     cond = F.col(large_key) == F.col(small_key)
     if condition is not None:
         cond = cond & condition
-    if not hot:
+    if not hot and how == "inner":
         return large.join(small, cond, how)
-    is_hot_large = F.col(large_key).isin(hot)
+    # Rows without a key match nothing; an outer join keeps them, so they are spread as well.
+    is_hot_large = F.col(large_key).isin(hot) | F.col(large_key).isNull()
     salted = large.withColumn(SALT, F.when(is_hot_large, F.pmod(F.xxhash64(*large.columns), F.lit(fanout)))
                               .otherwise(F.lit(0)).cast("int"))
     copies = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(fanout - 1))).otherwise(F.array(F.lit(0)))

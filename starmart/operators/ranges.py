@@ -57,14 +57,23 @@ class RangeTable:
         self.store.replace(self.manifest, self.spark.createDataFrame(rows, "range string, folder string, width bigint").coalesce(1))
         return self.read()
 
-    def build(self, source: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-        """Write ``source`` as the whole table, in ranges of equal width with about ``rows_per_range`` rows."""
+    def build(self, source: DataFrame, rows_per_range: int = ROWS_PER_RANGE, width: int | None = None) -> DataFrame:
+        """Write ``source`` as the whole table, in ranges of ``width`` or with about ``rows_per_range`` rows each."""
+        if width is not None:
+            return self._publish(self._write(source, width), width)
         s = source.agg(F.count(F.lit(1)).alias("rows"), F.min(self.key).alias("low"), F.max(self.key).alias("high")).first()
         ranges = max(1, -(-s["rows"] // rows_per_range))
         width = max(1, -(-((s["high"] or 0) - (s["low"] or 0) + 1) // ranges))
         folders = self._write(source, width)
         return self._publish(folders, width) if folders else source.limit(0)
 
+    def replace(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Put ``rows`` in the place of all stored ranges that a key of ``keys`` falls in; return the whole table."""
+        width = self._width()
+        touched = {r[0] for r in keys.select(self._range(width)).distinct().collect()}
+        kept = {r: f for r, f in self.folders().items() if r not in touched}
+        return self._publish(kept | self._write(rows, width), width)
+
     def upsert(self, source: DataFrame, loaded_at: str) -> DataFrame:
         """Replace the stored rows of every key loaded since, and return the whole table.
 

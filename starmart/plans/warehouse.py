@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.clock import batch_label, daily_runs, ntz, parse_ts
 from starmart.operators import marts, upsert, views
 from starmart.operators.cursors import high_water_mark, rows_newer_than
+from starmart.operators.ranges import RangeTable
 from starmart.plans import checks, history, models
 from starmart.sources.tables import RawTables
 from starmart.storage import TableStore, run_folder
@@ -70,100 +71,80 @@ FROM m WHERE run = last
 # ---------------------------------------------------------------- incremental mart upkeep
 
 MART = "mart_customer_monthly"
+# The stored marts carry the number of their month, by which their files are kept apart.
+PERIOD = "_period"
 
 
-def _monthly_mart(fact: DataFrame, raw: RawTables, months: DataFrame | None = None) -> DataFrame:
-    if months is not None:
-        fact = fact.join(months, [F.year("date") == months["_y"], F.month("date") == months["_m"]],
-                         "left_semi")
-    return marts.customer_monthly_purchases(
-        fact, views.src_dimcustomer(raw["dimcustomer"], ordered=False),
-        views.src_dimproduct(raw["dimproduct"], ordered=False),
-        views.src_dimdate(raw["dimdate"], ordered=False), ordered=False)
+def _month(year: Column, month: Column) -> Column:
+    return year * 12 + month
 
 
-def upsert_and_refresh_mart(store: TableStore, raw: RawTables, source: DataFrame) -> DataFrame:
-    """Upsert the fact from ``source`` and rewrite only the mart months it touched.
-
-    Touched months are those of the batch rows and of the stored rows they
-    replace.  The mart keeps every other month as stored and gets the
-    touched months recomputed from the new fact; the result is written as a
-    new version, so readers switch to it in one step.
-    """
-    old_fact = store.read(FACT)
-    cursor = high_water_mark(old_fact, views.LOAD_TIME)
-    batch = rows_newer_than(source, old_fact, views.LOAD_TIME) if cursor is not None else source
-    batch_keys = batch.select("sales_id").where(F.col("sales_id").isNotNull()).distinct()
-    replaced = old_fact.join(batch_keys, "sales_id", "left_semi")
-    touched = (batch.select("date").unionByName(replaced.select("date")).where(F.col("date").isNotNull())
-               .select(F.year("date").alias("_y"), F.month("date").alias("_m")).distinct())
-    touched = store.replace("_touched_months", touched)
-    new_fact = upsert.upsert_incremental(store, FACT, source, "sales_id", views.LOAD_TIME)
-    old_mart = store.read(MART)
-    kept = old_mart.join(touched, [old_mart["year"] == touched["_y"], old_mart["month"] == touched["_m"]],
-                         "left_anti")
-    fresh = _monthly_mart(new_fact, raw, touched)
-    store.replace(MART, kept.unionByName(fresh))
-    return marts.order_customer_monthly(store.read(MART))
+def _in_months(fact: DataFrame, months: DataFrame | None) -> DataFrame:
+    return fact if months is None else fact.join(
+        months, _month(F.year("date"), F.month("date")) == months[PERIOD], "left_semi")
 
 
-def mart_customer_monthly_incremental(spark: SparkSession, tables_dir: str,
-                                      first_run_before: str = "2024-01-01 00:00:00") -> DataFrame:
-    """Monthly mart kept current through a fact upsert by recomputing touched months only."""
-    store = TableStore(spark, run_folder(spark, "mart-upkeep"))
-    raw = RawTables(spark, tables_dir)
-    source = views.src_factsales(raw["salesfact"], ordered=False)
-    early = source.where(F.col(views.LOAD_TIME) < ntz(first_run_before))
-    fact = upsert.upsert_incremental(store, FACT, early, "sales_id", views.LOAD_TIME, full_refresh=True)
-    store.replace(MART, _monthly_mart(fact, raw))
-    return upsert_and_refresh_mart(store, raw, source)
+def _monthly_mart(fact: DataFrame, raw: RawTables, months: DataFrame | None = None) -> DataFrame:
+    mart = marts.customer_monthly_purchases(
+        _in_months(fact, months), views.src_dimcustomer(raw["dimcustomer"], ordered=False),
+        views.src_dimproduct(raw["dimproduct"], ordered=False),
+        views.src_dimdate(raw["dimdate"], ordered=False), ordered=False)
+    return mart.withColumn(PERIOD, _month(F.col("year"), F.col("month")))
 
 
 SP_MART = "mart_salesperson_product"
 
 
-def _daily_mart(fact: DataFrame, raw: RawTables, days: DataFrame | None = None) -> DataFrame:
-    if days is not None:
-        fact = fact.join(days, fact["date"] == days["_d"], "left_semi")
-    return marts.sales_person_product(
-        fact, views.src_dimsalesperson(raw["dimsalesperson"], ordered=False),
+def _daily_mart(fact: DataFrame, raw: RawTables, months: DataFrame | None = None) -> DataFrame:
+    mart = marts.sales_person_product(
+        _in_months(fact, months), views.src_dimsalesperson(raw["dimsalesperson"], ordered=False),
         views.src_dimproduct(raw["dimproduct"], ordered=False),
         views.src_dimcustomer(raw["dimcustomer"], ordered=False),
         views.src_dimdate(raw["dimdate"], ordered=False), ordered=False)
+    return mart.withColumn(PERIOD, _month(F.year("salesdate"), F.month("salesdate")))
 
 
-def upsert_and_refresh_daily_mart(store: TableStore, raw: RawTables, source: DataFrame) -> DataFrame:
-    """Upsert the fact and rewrite only the salesperson-product mart days it touched.
+def upsert_and_refresh(store: TableStore, raw: RawTables, source: DataFrame, name: str, build) -> DataFrame:
+    """Upsert the fact from ``source`` and rewrite only the months of mart ``name`` that it touched.
 
-    The mart's grain includes the sale day, so a day absent from the batch and
-    from the rows it replaces keeps its stored groups unchanged.
+    Touched months are those of the batch rows and of the stored rows they
+    replace.  The mart keeps the files of every other month and gets the
+    touched ones from ``build`` over the new fact; readers switch to it in one
+    step.
     """
     old_fact = store.read(FACT)
     cursor = high_water_mark(old_fact, views.LOAD_TIME)
     batch = rows_newer_than(source, old_fact, views.LOAD_TIME) if cursor is not None else source
     batch_keys = batch.select("sales_id").where(F.col("sales_id").isNotNull()).distinct()
     replaced = old_fact.join(batch_keys, "sales_id", "left_semi")
-    touched = (batch.select("date").unionByName(replaced.select("date")).where(F.col("date").isNotNull())
-               .select(F.col("date").alias("_d")).distinct())
-    touched = store.replace("_touched_days", touched)
+    dates = batch.select("date").unionByName(replaced.select("date")).where(F.col("date").isNotNull())
+    touched = store.replace("_touched_months", dates.select(_month(F.year("date"), F.month("date")).alias(PERIOD)).distinct())
     new_fact = upsert.upsert_incremental(store, FACT, source, "sales_id", views.LOAD_TIME)
-    old_mart = store.read(SP_MART)
-    kept = old_mart.join(touched, old_mart["salesdate"] == touched["_d"], "left_anti")
-    store.replace(SP_MART, kept.unionByName(_daily_mart(new_fact, raw, touched)))
-    order = [F.asc_nulls_last(c) for c in ("salesperson_name", "product_name", "salesdate", "customer_name")]
-    return store.read(SP_MART).orderBy(*order)
+    return RangeTable(store, name, PERIOD).replace(build(new_fact, raw, touched), touched).drop(PERIOD)
 
 
-def mart_salesperson_product_incremental(spark: SparkSession, tables_dir: str,
-                                         first_run_before: str = "2024-01-01 00:00:00") -> DataFrame:
-    """Salesperson-product mart kept current through a fact upsert by recomputing touched days only."""
+def _kept_current(spark: SparkSession, tables_dir: str, first_run_before: str, name: str, build) -> DataFrame:
+    """Mart ``name`` over the rows loaded before a time, then kept current through an upsert of all rows."""
     store = TableStore(spark, run_folder(spark, "mart-upkeep"))
     raw = RawTables(spark, tables_dir)
     source = views.src_factsales(raw["salesfact"], ordered=False)
     early = source.where(F.col(views.LOAD_TIME) < ntz(first_run_before))
     fact = upsert.upsert_incremental(store, FACT, early, "sales_id", views.LOAD_TIME, full_refresh=True)
-    store.replace(SP_MART, _daily_mart(fact, raw))
-    return upsert_and_refresh_daily_mart(store, raw, source)
+    RangeTable(store, name, PERIOD).build(build(fact, raw), width=1)
+    return upsert_and_refresh(store, raw, source, name, build)
+
+
+def mart_customer_monthly_incremental(spark: SparkSession, tables_dir: str,
+                                      first_run_before: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Monthly mart kept current through a fact upsert by recomputing touched months only."""
+    return marts.order_customer_monthly(_kept_current(spark, tables_dir, first_run_before, MART, _monthly_mart))
+
+
+def mart_salesperson_product_incremental(spark: SparkSession, tables_dir: str,
+                                         first_run_before: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Salesperson-product mart kept current through a fact upsert by recomputing touched months only."""
+    order = [F.asc_nulls_last(c) for c in ("salesperson_name", "product_name", "salesdate", "customer_name")]
+    return _kept_current(spark, tables_dir, first_run_before, SP_MART, _daily_mart).orderBy(*order)
 
 
 MART_SALESPERSON_PRODUCT_INCREMENTAL_SQL = f"""
