@@ -238,3 +238,23 @@ def price_changes(products: DataFrame, key: str = "product_id", loaded_at: str =
                              F.row_number().over(w).alias("_n"))
     return (paired.where((F.col("_n") > 1) & ~F.col("price").eqNullSafe(F.col("old_price")))
             .select(key, F.col(loaded_at).alias("changed_at"), "old_price", F.col("price").alias("new_price")))
+
+
+def cross_sell(sales: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """For each product, the ``k`` other products that most of its customers also bought.
+
+    Sales are reduced to one row per customer and product first, so a customer
+    brings at most the square of the product list, however large the account,
+    and pairs are counted before they are shuffled.  Products absent from
+    ``products`` and rows without a customer or product are left out.
+    """
+    bought = (sales.select("customer_id", "product_id").dropna().distinct()
+              .join(products.select("product_id"), "product_id", "left_semi"))
+    other = bought.select("customer_id", F.col("product_id").alias("related_product_id"))
+    shared = (bought.join(other, "customer_id").where("product_id <> related_product_id")
+              .groupBy("product_id", "related_product_id").agg(F.count("*").alias("shared_customers")))
+    best = Window.partitionBy("product_id").orderBy(F.desc("shared_customers"), "related_product_id")
+    customers = bought.groupBy("product_id").agg(F.count("*").alias("customers"))
+    return (shared.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+            .join(customers, "product_id")
+            .select("product_id", "position", "related_product_id", "shared_customers", "customers"))

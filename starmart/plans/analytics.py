@@ -275,3 +275,21 @@ p AS (SELECT product_id, _fivetran_synced, price,
 SELECT product_id, _fivetran_synced AS changed_at, old_price, price AS new_price FROM p
 WHERE n > 1 AND price IS DISTINCT FROM old_price
 """
+
+
+def product_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products that customers of each product most often bought as well."""
+    raw = RawTables(spark, tables_dir)
+    return analytics.cross_sell(current_sales(raw), raw["dimproduct"])
+
+
+PRODUCT_CROSS_SELL_SQL = "WITH " + CURRENT_SQL + """,
+b AS (SELECT DISTINCT customer_id, product_id FROM cur
+      WHERE customer_id IS NOT NULL AND product_id IN (SELECT product_id FROM dimproduct)),
+n AS (SELECT product_id, count(*) AS customers FROM b GROUP BY 1),
+s AS (SELECT a.product_id, c.product_id AS related_product_id, count(*) AS shared_customers
+      FROM b a JOIN b c ON a.customer_id = c.customer_id AND a.product_id <> c.product_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY shared_customers DESC, related_product_id) AS position FROM s)
+SELECT product_id, CAST(position AS INTEGER) AS position, related_product_id, shared_customers, customers
+FROM r JOIN n USING (product_id) WHERE position <= 10
+"""

@@ -19,6 +19,7 @@ CASES = [
     (A.yoy_growth_category, A.YOY_GROWTH_CATEGORY_SQL),
     (A.product_abc_classes, A.PRODUCT_ABC_CLASSES_SQL),
     (A.daily_sales_anomalies, A.DAILY_SALES_ANOMALIES_SQL),
+    (A.product_cross_sell, A.PRODUCT_CROSS_SELL_SQL),
 ]
 
 
