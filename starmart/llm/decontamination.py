@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from starmart.llm.common import free_name, stored
 from starmart.sources.tables import read_table
 
-SEEDS = ("110110111", "111010011")
-SPAN = len(SEEDS[0])
+# Of any 10 words with two replaced, one mask finds six unchanged words, and so it does in longer windows
+# with two replaced and in 9 words with one: in every passage that the check on the words accepts.
+SEEDS = ("1101111", "1111011", "111111", "110101011", "1110000111")
+SHORTEST_ITEM = 9
 # A finding is a window of so many words of which this share agrees.
 WINDOW, SHARE = 13, 0.8
 # Seeds sent to the executors at a time, about 50 bytes each.
@@ -33,10 +35,12 @@ def words(text: Column) -> Column:
 
 def _seeded(df: DataFrame) -> DataFrame:
     """A row for each place ``at`` in ``words`` and each mask, with the hash ``seed`` of the words under the mask."""
-    starts = F.when(F.size("words") >= SPAN, F.sequence(F.lit(0), F.size("words") - SPAN))
+    shortest = min(map(len, SEEDS))
+    starts = F.when(F.size("words") >= shortest, F.sequence(F.lit(0), F.size("words") - shortest))
     placed = df.withColumn("at", F.explode(starts))
-    seeds = [F.xxhash64(F.lit(i), *(F.col("words")[F.col("at") + k] for k, bit in enumerate(mask) if bit == "1"))
-             for i, mask in enumerate(SEEDS)]
+    # A mask that reaches beyond the last word gives null, which no seed equals.
+    seeds = [F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(
+        F.lit(i), *(F.get("words", F.col("at") + k) for k, bit in enumerate(mask) if bit == "1"))) for i, mask in enumerate(SEEDS)]
     return placed.withColumn("seed", F.explode(F.array(*seeds)))
 
 
@@ -51,8 +55,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     Findings of rows with equal ids are merged.  Other columns are ignored.
     """
     items = stored(benchmark.select(F.col(f"`{item_col}`").alias("item_id"), words(F.col(f"`{item_text_col}`")).alias("words"))
-                   .where(F.size("words") >= SPAN).distinct())
-    total = items.agg(F.sum(F.size("words") - SPAN + 1)).first()[0] or 0
+                   .where(F.size("words") >= SHORTEST_ITEM).distinct())
+    total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     slices = -(-total * len(SEEDS) // SENT_SEEDS) or 1
     texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), words(F.col(f"`{text_col}`")).alias("words"))
     found = None

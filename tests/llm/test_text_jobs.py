@@ -1,5 +1,6 @@
 """Licences, decontamination, sharding, tokens and the whole pipeline."""
 
+import itertools
 import os
 import random
 
@@ -40,6 +41,20 @@ def test_passages_with_replaced_words_are_found(spark):
     assert clean.count() == len(rows) - 4 and clean.columns == docs.columns
 
 
+def test_no_accepted_replacement_hides_a_passage(spark):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in (9, 10, 11, 12, 13, 50)}
+    docs = []
+    for n in (9, 10, 11, 12, 13):
+        for gone in itertools.combinations(range(n), 1 if n == 9 else 2):
+            docs.append((n, " ".join("other" if i in gone else w for i, w in enumerate(items[n]))))
+    docs += [(50, " ".join("other" if i % 5 == k else w for i, w in enumerate(items[50]))) for k in range(5)]
+    docs += [(9, " ".join(items[9][1:])), (10, " ".join(items[10][1:-1])), (13, " ".join(items[13][2:]))]
+    found = decontamination.benchmark_overlaps(
+        spark.createDataFrame([(i, text) for i, (_, text) in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, n) for i, (n, _) in enumerate(docs)]
+
+
 def test_all_planted_items_are_found(spark, sf_mid):
     found = {(r.doc_id, r.item_id) for r in decontamination.contaminated_documents(spark, sf_mid).collect()}
     docs = [(r.doc_id, r.text or "") for r in spark.read.parquet(f"{sf_mid}/documents.parquet").collect()]
