@@ -26,11 +26,15 @@ SHORTEST_ITEM = 9
 WINDOW, SHARE = 13, 0.8
 # Seeds sent to the executors at a time, about 50 bytes each.
 SENT_SEEDS = 1_000_000
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, Tai, Balinese, kana, Han and Javanese.
+UNSPACED = (r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{1950}-\x{1AAF}\x{1B00}-\x{1B7F}\x{3005}-\x{312F}"
+            r"\x{31F0}-\x{9FFF}\x{A980}-\x{A9FF}\x{AA60}-\x{AA7F}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}]")
+WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED[1:]}]+|[\p{{L}}\p{{M}}\p{{N}}&&{UNSPACED}]\p{{M}}*"
 
 
 def words(text: Column) -> Column:
-    """Lower-cased runs of letters and digits."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    """Lower-cased runs of letters and digits; in scripts written without spaces, each character with its marks."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
 def _seeded(df: DataFrame) -> DataFrame:

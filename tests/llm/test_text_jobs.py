@@ -55,6 +55,16 @@ def test_no_accepted_replacement_hides_a_passage(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, n) for i, (n, _) in enumerate(docs)]
 
 
+def test_passages_without_spaces_are_found(spark):
+    items = ["从前有七艘旧船从北方回到家乡带来了琥珀和盐", "昔々七隻の古い船が北から琥珀と塩を運んで帰ってきた", "เรือเก่าเจ็ดลำกลับบ้านจากทางเหนือพร้อมอำพันและเกลือ"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = [(i, f"abc{item[:9]}x{item[10:]}。") for i, item in enumerate(items)] + [(3, items[0][::-1])]
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 1), (2, 2)]
+    mixed = spark.createDataFrame([("Élan 2 北方kg ที่",)], "text string").select(decontamination.words(F.col("text")).alias("w"))
+    assert mixed.first().w == ["élan", "2", "北", "方", "kg", "ที่"]
+
+
 def test_all_planted_items_are_found(spark, sf_mid):
     found = {(r.doc_id, r.item_id) for r in decontamination.contaminated_documents(spark, sf_mid).collect()}
     docs = [(r.doc_id, r.text or "") for r in spark.read.parquet(f"{sf_mid}/documents.parquet").collect()]
