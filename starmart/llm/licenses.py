@@ -9,6 +9,9 @@ usually stands on a line of its own.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +48,26 @@ CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA
 CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
 SOFTWARE."""
 
+# Licences whose full text is in licence_texts/, and what notices call them.
+NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License", "Modified BSD License"),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL, version 2", "GPLv2"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL, version 3", "GPLv3"),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU LGPL, version 2.1", "LGPLv2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL, version 3", "LGPLv3"),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1", "Mozilla Public License 1.1", "MPL 1.1"),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+}
+NOTICES = ("Licensed under the {}.", "Released under the {}.", "Distributed under the {}.", "This work is licensed under the {}.",
+           "Licensed under {}.", "This work is licensed under {}.")
+# Where the Free Software Foundation was when a copy of its licences was printed.
+_ADDRESS = r"51 Franklin Street, Fifth Floor, Boston, MA +02110-1301 +USA"
+_ADDRESSES = ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+              "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA")
+
 # Licence and a text or notice that stands for it; a caller can pass a longer table.
 KNOWN = (
     ("MIT", _MIT),
@@ -65,9 +88,44 @@ KNOWN = (
     ("CC-BY-NC-4.0", "This work is licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under CC BY 4.0."),
+    ("Proprietary", "All rights reserved."),
 )
 
 
+def _bsd_texts(text: str) -> list[tuple[str, str]]:
+    """The BSD licences with two and three clauses, for the university and for any other holder."""
+    text = text[text.index("Redistribution and use") :]
+    out = []
+    for holder, holders, liable in (("University", "REGENTS", "REGENTS"), ("copyright holder", "COPYRIGHT HOLDERS", "COPYRIGHT HOLDER"),
+                                    ("copyright holder", "COPYRIGHT HOLDERS", "COPYRIGHT OWNER")):
+        three = text.replace("name of the University", f"name of the {holder}").replace(
+            "BY THE REGENTS", f"BY THE {holders}").replace("SHALL THE REGENTS", f"SHALL THE {liable}")
+        two = re.sub(r"(?s)3\. Neither.*?permission\.", "", three)
+        for name, body in (("BSD-3-Clause", three), ("BSD-2-Clause", two)):
+            for clauses in (body, re.sub(r"(?m)^\d\. ", "* ", body)):
+                for title in ("", f"{NAMES[name][0]}\n\n"):
+                    out += [(name, title + clauses), (name, f"{title}All rights reserved.\n\n{clauses}")]
+    return out
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Every stored licence in the forms it is copied in: with and without its appendix, and with each address."""
+    out = []
+    for name in NAMES:
+        if name == "BSD-2-Clause":
+            continue
+        text = (files("starmart.llm") / "licence_texts" / f"{name}.txt").read_text("utf-8")
+        if name == "BSD-3-Clause":
+            out += _bsd_texts(text)
+            continue
+        end = "END OF TERMS AND CONDITIONS"
+        forms = [text] + ([text.split(end)[0], text.split(end)[0] + end] if end in text else [])
+        out += [(name, form) for form in forms]
+        if re.search(_ADDRESS, text):
+            out += [(name, re.sub(_ADDRESS, address, form)) for form in forms for address in _ADDRESSES]
+    return out
+
+
 def normalised(text: Column) -> Column:
     """Lower-cased words without copyright lines and punctuation, in one spelling."""
     text = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright|\(c\)|©)\W*(?:\(c\)|©|\d|by\b|the\b|\p{L}+ \d).*$", " ")
@@ -85,7 +143,11 @@ def licence_digest(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(KNOWN, "license string, text string")
+    """``license, text``: full texts of common licences and the notices that name them."""
+    notices = [(name, notice.format(called)) for name, names in NAMES.items() for called in names for notice in NOTICES]
+    notices += [(name, f"SPDX-License-Identifier: {name}{end}") for name in NAMES for end in ("", "-only", "-or-later")
+                if not end or "GPL" in name]
+    return spark.createDataFrame([*KNOWN, *notices, *full_texts()], "license string, text string")
 
 
 def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

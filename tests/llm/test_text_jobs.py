@@ -3,6 +3,8 @@
 import itertools
 import os
 import random
+import re
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -24,6 +26,21 @@ def test_licences_in_other_clothes(spark):
     assert out == {(10, "MIT", True, 1), (11, "Apache-2.0", False, 1)}
 
 
+def test_whole_licences_are_found(spark):
+    texts = {name: (files("starmart.llm") / "licence_texts" / f"{name}.txt").read_text("utf-8")
+             for name in licenses.NAMES if name != "BSD-2-Clause"}
+    rows = list(texts.items())
+    rows += [("GPL-2.0", re.sub(r"51 Franklin.*USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA", texts["GPL-2.0"])),
+             ("Apache-2.0", texts["Apache-2.0"].split("   APPENDIX")[0]),
+             ("BSD-2-Clause", "BSD 2-Clause License\n\nCopyright (c) 2020, Jane Doe\n\n" + re.sub(
+                 r"(?s)3\. Neither.*?permission\.", "", texts["BSD-3-Clause"].split("reserved.")[1]).replace(
+                 "BY THE REGENTS", "BY THE COPYRIGHT HOLDERS").replace("THE REGENTS", "THE COPYRIGHT HOLDER"))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)] + [(99, "Text.\nAll rights reserved.")], "doc_id long, text string")
+    found = licenses.find_licences(docs, licenses.known_licences(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found if r.whole_text) == [(i, name) for i, (name, _) in enumerate(rows)]
+    assert [(r.license, r.notices) for r in found if r.doc_id == 99] == [("Proprietary", 1)]
+
+
 ITEM = "when the seven old ships came home from the north they carried amber salt and a letter for the king"
 
 
