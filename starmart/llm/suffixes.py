@@ -17,7 +17,9 @@ one suffix stands for a run of about 18 windows.
    which occur more than once.  Most don't, and are left out from here on.
 3. Each range then sorts the remaining suffixes, finds those with a common
    beginning, and compares their windows.  Blocks hear of a window only if a
-   smaller id has it.
+   smaller id has it.  Where very many suffixes begin alike, one range could not
+   hold their runs: each block then sends every window's hash and smallest id
+   instead, spread by the hash.
 4. Each block marks what is covered and removes it.
 """
 
@@ -49,7 +51,10 @@ NO_ID = np.iinfo(np.int64).max
 
 _HIGH = np.array([0] + [(1 << 64) - (1 << 8 * (8 - n)) for n in range(1, 9)], np.uint64)
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+# About a stretch of windows of a run; or, if ``run`` is negative, about the window at byte ``-1 - run`` of the block.
 _REPLY = np.dtype([("run", "<i4"), ("first", "u1"), ("end", "u1"), ("id", "<i8")])
+# A window's hash, the smallest and the largest id that has it in a block, and one place where it stands.
+_WINDOW = np.dtype([("window", "<u8"), ("least", "<i8"), ("most", "<i8"), ("at", "<i4")])
 
 
 def words_at(raw: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
@@ -138,11 +143,55 @@ def as_text(words: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(words.astype(">u8")).view(f"S{8 * words.shape[1]}").ravel()
 
 
-def repeated(marks: list[bytes]) -> list[bytes]:
-    """For one range: a bit for each mark of each block, set if the mark occurs more than once."""
+def repeated(marks: list[bytes], most_runs: int) -> list[bytes]:
+    """For one range: a bit for each mark of each block, set if it occurs more than once; then one set if more than ``most_runs`` times."""
     _, which, count = np.unique(np.frombuffer(b"".join(marks), "<u4"), return_inverse=True, return_counts=True)
     cuts = np.append(0, np.cumsum([len(m) // 4 for m in marks]))
-    return [np.packbits(count[which[a:b]] > 1).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+    return [b"".join(np.packbits(count[which[a:b]] > n).tobytes() for n in (1, most_runs)) for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def window_hash(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return mixed(words_at(raw, at + i) for i in (*range(0, LENGTH - 8, 8), LENGTH - 8))
+
+
+def windows_of(runs: Runs, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, place and document of every window in the runs whose distinct run is ``chosen``."""
+    own = np.flatnonzero(chosen[runs.which])
+    count = runs.size[runs.which[own]] - LENGTH + 1
+    at = np.repeat(runs.start[own] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+    return window_hash(runs.raw, at), at, np.repeat(runs.document[own], count)
+
+
+def spread_windows(runs: Runs, ids: np.ndarray, chosen: np.ndarray, parts: int) -> Iterator[tuple[int, bytes]]:
+    """The distinct windows of the chosen runs, dealt to ``parts`` parts by their hash."""
+    window, at, document = windows_of(runs, chosen)
+    by = np.lexsort((window, window % np.uint64(parts)))
+    window, at, owner = window[by], at[by], ids[document[by]]
+    begins = np.flatnonzero(np.append(True, window[1:] != window[:-1]))
+    out = np.empty(len(begins), _WINDOW)
+    out["window"], out["at"] = window[begins], at[begins]
+    out["least"], out["most"] = np.minimum.reduceat(owner, begins), np.maximum.reduceat(owner, begins)
+    to, starts = np.unique(out["window"] % np.uint64(parts), return_index=True)
+    for part, a, b in zip(to, starts, np.append(starts[1:], len(out))):
+        yield int(part), out[a:b].tobytes()
+
+
+def smallest_owners(blocks: np.ndarray, sent: list[bytes]) -> Iterator[tuple[int, bytes]]:
+    """For one part of the spread windows: the smallest id of each, for the blocks that have it under a larger one."""
+    found = np.frombuffer(b"".join(sent), _WINDOW)
+    block = np.repeat(blocks, [len(s) // _WINDOW.itemsize for s in sent])
+    _, which = np.unique(found["window"], return_inverse=True)
+    least = np.full(len(found), NO_ID)
+    np.minimum.at(least, which, found["least"])
+    useful = least[which] < found["most"]
+    reply = np.zeros(np.count_nonzero(useful), _REPLY)
+    reply["run"], reply["id"] = -1 - found["at"][useful], least[which][useful]
+    # Each block's windows came together.
+    to, starts = np.unique(block[useful], return_index=True)
+    order = np.argsort(starts)
+    to, starts = to[order], starts[order]
+    for one, a, b in zip(to, starts, np.append(starts[1:], len(reply))):
+        yield int(one), reply[a:b].tobytes()
 
 
 def pack(runs: Runs, part: np.ndarray) -> bytes:
@@ -225,6 +274,18 @@ def covered(runs: Runs, ids: np.ndarray, replies: np.ndarray) -> np.ndarray:
     own = runs.least[runs.which] < ids[runs.document]
     np.add.at(change, runs.start[own], 1)
     np.add.at(change, runs.start[own] + runs.size[runs.which[own]], -1)
+    # Single windows, wherever they stand in the block.
+    single, replies = replies[replies["run"] < 0], replies[replies["run"] >= 0]
+    if len(single):
+        at = -1 - single["run"].astype(np.int64)
+        asked = window_hash(runs.raw, at)
+        by = np.argsort(asked)
+        marks = runs.mark[runs.which[np.searchsorted(runs.start, at, side="right") - 1]]
+        window, place, document = windows_of(runs, np.isin(runs.mark, marks))
+        match = by[np.minimum(np.searchsorted(asked[by], window), len(by) - 1)]
+        place = place[(asked[match] == window) & (single["id"][match] < ids[document])]
+        np.add.at(change, place, 1)
+        np.add.at(change, place + LENGTH, -1)
     # Stretches of windows that documents of other blocks have.
     by = np.argsort(runs.which, kind="stable")
     first, times = (np.searchsorted(runs.which[by], replies["run"], side=s) for s in ("left", "right"))
@@ -264,7 +325,8 @@ def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", range_bytes: int = RANGE_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", range_bytes: int = RANGE_BYTES,
+                   most_runs: int = COMPARED_RUNS) -> DataFrame:
     """``doc_id, kept, n_bytes, n_spans`` for every row: ``kept`` is the text's UTF-8 bytes without repeated passages.
 
     A byte is removed if a string of 50 bytes around it also occurs in a row
@@ -272,7 +334,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``n_spans`` counts the removed stretches.  Null texts count as empty.  Rows
     with equal ids don't affect each other, and a null id ranks last.  ``docs``
     must return its rows in the same order each time it is read, as a stored
-    table does.  Other columns are ignored.
+    table does.  Other columns are ignored.  Of more than ``most_runs`` runs
+    that begin alike at their anchors, single windows are compared.
     """
     texts = small_batches(docs).select(F.monotonically_increasing_id().alias("row"), F.col(f"`{id_col}`").cast("long").alias("doc_id"),
                         utf8(text_col).alias("text"))
@@ -306,19 +369,26 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield from dealt_out(table["block"][0].as_py(), parts).to_batches()
 
     def find_repeated(table: pa.Table) -> pa.Table:
-        return table.set_column(2, "data", pa.array(repeated(table["data"].to_pylist()), pa.binary()))
+        return table.set_column(2, "data", pa.array(repeated(table["data"].to_pylist(), most_runs), pa.binary()))
 
     def deal_runs(own: pa.Table, other: pa.Table) -> pa.Table:
-        runs, _ = read(own.sort_by("row"))
-        cuts, parts = cut_at(runs), []
+        runs, ids = read(own.sort_by("row"))
+        cuts, parts, common = cut_at(runs), [], np.zeros(len(runs.key), bool)
         for i, bits in zip(other["part"].to_pylist(), other["data"].to_pylist()):
-            chosen = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), count=cuts[i + 1] - cuts[i])) + cuts[i]
+            more, many = (np.unpackbits(b, count=cuts[i + 1] - cuts[i]) > 0 for b in np.frombuffer(bits, np.uint8).reshape(2, -1))
+            common[cuts[i] : cuts[i + 1]] = many
+            chosen = np.flatnonzero(more & ~many) + cuts[i]
             if len(chosen):
                 parts.append((i, pack(runs, chosen)))
+        if common.any():
+            # These parts are numbered after the ranges.
+            n = len(splitters) + 1
+            parts += [(n + i, data) for i, data in spread_windows(runs, ids, common, n)]
         return dealt_out(own["block"][0].as_py() if len(own) else None, parts)
 
     def compare(table: pa.Table) -> pa.Table:
-        found = list(smaller_ids(table["block"].to_numpy(), table["data"].to_pylist()))
+        answer = smallest_owners if table["part"][0].as_py() > len(splitters) else smaller_ids
+        found = list(answer(table["block"].to_numpy(), table["data"].to_pylist()))
         return pa.table({"block": pa.array([b for b, _ in found], pa.int64()), "replies": pa.array([r for _, r in found], pa.binary())})
 
     def cut(own: pa.Table, other: pa.Table) -> pa.Table:

@@ -110,18 +110,31 @@ def _without_repeats(docs):
         yield i, np.frombuffer(text, np.uint8)[~gone].tobytes(), len(text), int((np.diff(gone.astype(int), prepend=0) == 1).sum())
 
 
-@pytest.mark.parametrize("range_bytes", [5_000, 1 << 24])
-def test_repeated_passages(spark, range_bytes):
+@pytest.mark.parametrize("range_bytes, most_runs", [(5_000, 100_000), (1 << 24, 100_000), (5_000, 3), (1 << 24, 1)])
+def test_repeated_passages(spark, range_bytes, most_runs):
     rng = random.Random(3)
     shared = ["".join(rng.choice("ab é") for _ in range(rng.randint(30, 140))) for _ in range(8)]
     rows = [(i, "".join(rng.choice(shared)[rng.randint(0, 15) :] if rng.random() < 0.6 else
                         "".join(rng.choice("xyz ") for _ in range(rng.randint(1, 70))) for _ in range(rng.randint(0, 9))))
             for i in rng.sample(range(9_000), 700)] + [(9_001, "a" * 49), (9_002, "a" * 300), (9_003, "a" * 50)]
-    out = suffixes.remove_repeats(_frame(spark, [*rows, (9_004, None)]), range_bytes=range_bytes).collect()
+    out = suffixes.remove_repeats(_frame(spark, [*rows, (9_004, None)]), range_bytes=range_bytes, most_runs=most_runs).collect()
     want = list(_without_repeats([(i, t.encode()) for i, t in rows])) + [(9_004, b"", 0, 0)]
     assert sorted((r.doc_id, bytes(r.kept), r.n_bytes, r.n_spans) for r in out) == sorted(want)
 
 
+def test_a_passage_of_all_documents_is_spread():
+    rng = random.Random(4)
+    passage, *others = (bytes(rng.choices(range(97, 123), k=60)) for _ in range(401))
+    runs = suffixes.Runs([a + passage + b for a, b in zip(others[::2], others[1::2])], np.arange(200))
+    _, which, times = np.unique(runs.key, return_inverse=True, return_counts=True)
+    assert times.max() > 100
+    parts = dict(suffixes.spread_windows(runs, np.arange(200), times[which] > 100, 16))
+    sent = np.concatenate([np.frombuffer(p, suffixes._WINDOW) for p in parts.values()])
+    assert len(np.unique(sent["window"])) == len(sent) and len(parts) == 16
+    assert max(map(len, parts.values())) < 2 * min(map(len, parts.values()))
+    assert 0 < np.count_nonzero((sent["least"] == 0) & (sent["most"] == 199)) <= 11
+
+
 def test_rows_with_equal_or_no_ids_keep_their_text(spark):
     text = "this very passage is longer than fifty bytes, so that it counts as one"
     out = suffixes.remove_repeats(_frame(spark, [(1, text), (1, text), (None, text)])).orderBy(F.col("doc_id").asc_nulls_last()).collect()
