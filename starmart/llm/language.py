@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from starmart.llm.common import blocks, bounded_sample, in_held_out_fold, small_batches, stored, with_made
+from starmart.llm.common import blocks, in_held_out_fold, small_batches, stored, with_made
 from starmart.llm.words import words_of
 from starmart.sources.tables import read_table
 
@@ -112,10 +112,19 @@ def label_words(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nd
 
 def fit(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id",
         fit_rows: int = FIT_ROWS) -> LanguageModel:
-    """Count letter triples in at most about ``fit_rows`` documents whose language is known, chosen by their ids' hash."""
+    """Count letter triples in documents whose language is known, chosen by their ids' hash.
+
+    About ``fit_rows`` are drawn from all, and rare languages are filled up to
+    an even share of as many again, so that each known language is learned.
+    """
     known = small_batches(docs).select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{lang_col}`").cast("string").alias("lang"),
                         F.col(f"`{text_col}`").cast("string").alias("text")).dropna(subset=["lang", "text"])
-    sample = stored(bounded_sample(known, F.col("id"), fit_rows).select("lang", "text"))
+    sizes = stored(known.groupBy("lang").agg(F.count("*").alias("size")))
+    languages, total = sizes.agg(F.count("*"), F.sum("size")).first()
+    if (total or 0) > fit_rows:
+        rate = F.greatest(F.lit(fit_rows / total), F.lit(fit_rows / languages) / F.col("size"))
+        known = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(1 << 40)) < rate * (1 << 40))
+    sample = stored(known.select("lang", "text"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):

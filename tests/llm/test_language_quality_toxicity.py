@@ -100,3 +100,9 @@ def test_words_follow_letters_only():
     from starmart.llm.words import words_of
     words, bounds = words_of(pa.array(["Ab,c1d", None, "", "é!É", " x"]))
     assert words.to_pylist() == ["ab", "c", "d", "é", "é", "x"] and bounds.tolist() == [0, 3, 3, 3, 5, 6]
+
+
+def test_a_rare_language_is_learned_from_a_bounded_sample(spark):
+    rows = [(i, "en", "the ships came home") for i in range(3_000)] + [(i, "fi", "laivat palasivat kotiin") for i in range(3_000, 3_004)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, lang string, text string"), fit_rows=20)
+    assert model.languages == ["en", "fi"]
