@@ -35,6 +35,8 @@ SHARE, CONSISTENCY = 0.5, 2.11
 STEPS = 4
 # The wider group's estimate counts as so many texts.
 LEAN = 50
+# An estimate takes some 300 bytes.
+SENT_GROUPS = 30_000
 # Squared distance that one in 10,000 normal vectors of four values exceeds.
 FARTHEST = 23.51
 
@@ -151,8 +153,8 @@ def concentrated(vectors: DataFrame, estimates: DataFrame, wider: DataFrame | No
 def fit(vectors: DataFrame, depth: int) -> DataFrame:
     """Estimates for each value of ``_group``, an array of ``depth`` fields from the widest to the narrowest.
 
-    Each step's estimates are stored, so that Spark knows their size when it
-    joins them: while they are small, texts stay where they are.
+    Each step's estimates are stored and counted.  Up to ``SENT_GROUPS`` are
+    sent to the texts, which then stay where they are.
     """
     folder, wider = run_folder(vectors.sparkSession, "outliers"), None
     for level in range(depth + 1):
@@ -161,6 +163,8 @@ def fit(vectors: DataFrame, depth: int) -> DataFrame:
             made = concentrated(keyed, estimates, wider) if step else first_estimates(keyed)
             made.write.parquet(f"{folder}/{level}-{step}")
             estimates = vectors.sparkSession.read.parquet(f"{folder}/{level}-{step}")
+            if estimates.count() <= SENT_GROUPS:
+                estimates = F.broadcast(estimates)
         wider = estimates
     return wider
 
