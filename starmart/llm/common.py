@@ -115,12 +115,15 @@ def with_made(df: DataFrame, source: str, name: str, kind: DataType, prepare) ->
     """``df`` with a new column ``name`` made from column ``source``, a block of rows at a time.
 
     ``prepare`` runs once in each task and returns the function that turns an
-    Arrow array of ``source``'s values into those of the new column.
+    Arrow array of ``source``'s values into those of the new column.  A column
+    of ``df`` that is called ``name`` in any case is replaced.
     """
-    schema = StructType([*df.schema.fields, StructField(name, kind)])
+    put = free_name(df, "_input")
+    df = small_batches(df).withColumn(put, F.col(f"`{source}`")).drop(name)
+    schema = StructType([*df.schema.fields[:-1], StructField(name, kind)])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return replace_last(batches, prepare(), arrow)
 
-    return small_batches(df).withColumn(free_name(df, "_input"), F.col(f"`{source}`")).mapInArrow(run, schema)
+    return df.mapInArrow(run, schema)

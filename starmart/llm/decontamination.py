@@ -21,7 +21,8 @@ from starmart.sources.tables import read_table
 # Of any 10 words with two replaced, one mask finds six unchanged words, and so it does in longer windows
 # with two replaced and in 9 words with one: in every passage that the check on the words accepts.
 SEEDS = ("1101111", "1111011", "111111", "110101011", "1110000111")
-SHORTEST_ITEM = 9
+# An item of fewer words than ``SHORTEST_PASSAGE`` must stand in the document word for word.
+SHORTEST_ITEM, SHORTEST_PASSAGE = 6, 9
 # A finding is a window of so many words of which this share agrees.
 WINDOW, SHARE = 13, 0.8
 # Seeds sent to the executors at a time, about 50 bytes each.
@@ -54,8 +55,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     ``shared_words`` is the most words of the item that stand in the document
     at one alignment.  A passage counts from 13 words (or the whole item, if
-    shorter) of which 80 % agree.  Items of fewer than 9 words are too short to
-    tell a passage from common speech and are never found; nor are null texts.
+    shorter) of which 80 % agree; of items of 6 to 8 words, all must.  Shorter
+    items can't be told from common speech and are never found; nor are null
+    texts.
     Findings of rows with equal ids are merged.  Other columns are ignored.
     """
     items = stored(benchmark.select(F.col(f"`{item_col}`").alias("item_id"), words(F.col(f"`{item_text_col}`")).alias("words"))
@@ -88,8 +90,9 @@ def _verified(texts: DataFrame, items: DataFrame) -> DataFrame:
     agree = F.transform("words", lambda word, k: F.when(
         F.get("stretch", k + F.least("offset", F.lit(0))) == word, 1).otherwise(0))
     length = F.least(F.lit(WINDOW), F.size("words"))
+    needed = F.when(F.size("words") < SHORTEST_PASSAGE, length).otherwise(length * SHARE)
     passage = F.exists(F.sequence(F.lit(1), F.size("words") - length + 1),
-                       lambda start: total(F.slice("agree", start, length)) >= length * SHARE)
+                       lambda start: total(F.slice("agree", start, length)) >= needed)
     return hits.join(items, "item_id").withColumn("agree", agree).where(passage).select(
         "doc_id", "item_id", F.size("words").alias("item_words"), total(F.col("agree")).alias("shared_words"))
 

@@ -90,9 +90,9 @@ def label_words(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nd
     by_size = np.argsort(-sizes, kind="stable")
     first, sizes = bounds[:-1][by_size], sizes[by_size]
     running = len(sizes) - np.searchsorted(sizes[::-1], np.arange(sizes[0] if len(sizes) else 0), side="right")
-    came_from = np.empty(scores.shape, np.int8)
+    came_from = np.empty(scores.shape, np.int16)
     state = np.zeros((len(sizes), scores.shape[1]), np.float32)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    own = np.arange(scores.shape[1], dtype=np.int16)
     for step, count in enumerate(running):
         now = state[:count]
         best = now.argmax(1)
@@ -101,8 +101,8 @@ def label_words(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nd
         stay = now >= switched[:, None]
         came_from[at] = np.where(stay, own, best[:, None])
         state[:count] = np.maximum(now, switched[:, None]) + scores[at]
-    labels = np.empty(len(scores), np.int8)
-    current = state.argmax(1).astype(np.int8)
+    labels = np.empty(len(scores), np.int16)
+    current = state.argmax(1).astype(np.int16)
     for step in range(len(running) - 1, -1, -1):
         at = first[: running[step]] + step
         labels[at] = current[: running[step]]

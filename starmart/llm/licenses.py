@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.sources.tables import read_table
@@ -68,6 +68,7 @@ _ADDRESS = r"51 Franklin Street, Fifth Floor, Boston, MA +02110-1301 +USA"
 _ADDRESSES = ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
               "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA")
 
+RESERVED = "Proprietary"
 # Licence and a text or notice that stands for it; a caller can pass a longer table.
 KNOWN = (
     ("MIT", _MIT),
@@ -88,7 +89,7 @@ KNOWN = (
     ("CC-BY-NC-4.0", "This work is licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under CC BY 4.0."),
-    ("Proprietary", "All rights reserved."),
+    (RESERVED, "All rights reserved."),
 )
 
 
@@ -156,7 +157,9 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     ``known`` has the columns ``license, text``.  ``whole_text`` says whether
     the document as a whole is the licence, ``notices`` on how many of its
     lines it stands.  Null and empty texts have none.  Findings of rows with
-    equal ids are added up.  Other columns are ignored.
+    equal ids are added up.  Where an open licence is found, a notice that
+    reserves all rights belongs to it and is left out.  Other columns are
+    ignored.
     """
     known = known.where(normalised(F.col("text")) != "")
     digests = known.select("license", licence_digest(F.col("text")).alias("digest")).distinct()
@@ -166,8 +169,10 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     # The whole text comes first, at place 0, then its lines.
     units = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.posexplode(F.concat(F.array(text), F.split(text, "\r?\n"))).alias("place", "unit"))
     found = units.select("doc_id", "place", licence_digest(F.col("unit")).alias("digest")).join(digests, "digest")
-    return found.groupBy("doc_id", "license").agg(F.max(F.col("place") == 0).alias("whole_text"),
+    each = found.groupBy("doc_id", "license").agg(F.max(F.col("place") == 0).alias("whole_text"),
                                                   F.count_if(F.col("place") > 0).alias("notices"))
+    is_open = F.col("license") != RESERVED
+    return each.withColumn("_open", F.max(is_open).over(Window.partitionBy("doc_id"))).where(is_open | ~F.col("_open")).drop("_open")
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

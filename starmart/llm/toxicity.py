@@ -102,13 +102,18 @@ def fit_ordinal(rows: np.ndarray, feature: np.ndarray, value: np.ndarray, grade:
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
         fit_rows: int = FIT_ROWS) -> OrdinalModel:
-    """Fit on at most about ``fit_rows`` labelled documents, chosen by a hash of their ids.
+    """Fit on at most about ``fit_rows`` labelled documents, half of them toxic, chosen by a hash of their ids.
 
-    Rows with a null id or label teach nothing.  Without labelled toxic
+    Each counts for as many as it was drawn from, so rare toxic documents are
+    learned from without seeming common.  Rows with a null id or label teach
+    nothing.  Without labelled toxic
     documents the model finds nothing toxic.
     """
     known = labels.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{label_col}`").cast("int").alias("_toxic")).dropna()
-    known = bounded_sample(known.groupBy("_id").agg(F.max("_toxic").alias("_toxic")), F.col("_id"), fit_rows)
+    known = stored(known.groupBy("_id").agg(F.max(F.signum("_toxic")).cast("int").alias("_toxic")))
+    all_rows = dict(known.groupBy("_toxic").count().collect())
+    known = bounded_sample(known.where("_toxic > 0"), F.col("_id"), fit_rows // 2).unionByName(
+        bounded_sample(known.where("_toxic <= 0"), F.col("_id"), fit_rows // 2))
     texts = small_batches(docs).select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     # The sample's size is bounded by fit_rows, so it can be sent to the documents.
     sample = stored(texts.join(F.broadcast(known), "_id").select(F.col("_toxic").alias("toxic"), "text"))
@@ -160,7 +165,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
     toxic = np.concatenate([rows["toxic"], plain["toxic"]]).astype(int)
     flagged = np.concatenate([rows["flagged"], np.zeros(len(plain))])
     grade = np.where(toxic > 0, 1 + np.searchsorted(GRADES, flagged, side="right"), 0)
-    weight = np.concatenate([np.ones(len(rows)), plain["count"]])
+    drawn_from = {label: all_rows[label] / count for label, count in size.items()}
+    weight = np.concatenate([np.ones(len(rows)), plain["count"]]) * [drawn_from[t] for t in toxic]
     owner = np.repeat(np.arange(len(rows)), rows["feature"].map(len))
     feature, value = (np.concatenate([*rows[c], np.zeros(0)]) for c in ("feature", "value"))
     return fit_ordinal(owner, feature.astype(int), value, grade, weight, features)

@@ -31,7 +31,7 @@ def test_languages_and_their_passages(spark, bilingual):
     rng = random.Random(5)
     model = language.fit(bilingual)
     mixed = [(i, " ".join([_texts(rng, ONE, 40), _texts(rng, TWO, 15)]), 0) for i in range(20)]
-    docs = spark.createDataFrame(mixed + ODD, "doc_id long, text string, language int").drop("language")
+    docs = spark.createDataFrame(mixed + ODD, "doc_id long, text string, language int")
     out = language.identify(docs, model).select("text", "language.*").collect()
     for row in out[:20]:
         assert row.lang == "one" and [s.lang for s in row.spans] == ["one", "two"]
@@ -96,6 +96,31 @@ def test_toxicity_thresholds_rise_and_odd_rows_pass(spark):
     assert toxicity.drop_toxic(docs, empty).count() == 5
 
 
+def test_rare_toxic_documents_are_learned(spark):
+    # Made-up words for the test.
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choice(("river", "stone", "house", "green")) for _ in range(8)) + (" zorgle vrax" if i % 3_000 == 7 else ""))
+            for i in range(60_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    labels = docs.select("doc_id", (F.col("doc_id") % 3_000 == 7).cast("int").alias("toxic"))
+    model = toxicity.fit(docs, labels, fit_rows=2_000)
+    assert toxicity.score(docs, model).where("toxicity.toxic").join(labels, "doc_id").groupBy("toxic").count().collect() == [(1, 20)]
+
+
+def test_many_languages_keep_their_names():
+    model = language.LanguageModel([f"l{i}" for i in range(200)], np.zeros((1, 200)), np.ones((1, 200), bool))
+    scores = np.full((3, 200), -9, np.float32)
+    scores[:, 150] = 0
+    assert [model.languages[i] for i in language.label_words(scores, np.array([0, 3]), 1.0)] == ["l150"] * 3
+
+
+def test_columns_named_like_the_result_are_replaced(spark):
+    docs = spark.createDataFrame(ODD, "doc_id long, text string, Toxicity int")
+    out = toxicity.score(docs, toxicity.OrdinalModel())
+    assert out.columns == ["doc_id", "text", "toxicity"] and out.where("toxicity.severity < 0.5").count() == len(ODD)
+    assert toxicity.score(docs, toxicity.OrdinalModel(), name="text").columns == ["doc_id", "Toxicity", "text"]
+
+
 def test_words_follow_letters_only():
     from starmart.llm.words import words_of
     words, bounds = words_of(pa.array(["Ab,c1d", None, "", "é!É", " x"]))

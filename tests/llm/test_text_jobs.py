@@ -41,6 +41,14 @@ def test_whole_licences_are_found(spark):
     assert [(r.license, r.notices) for r in found if r.doc_id == 99] == [("Proprietary", 1)]
 
 
+def test_reserved_rights_belong_to_an_open_licence(spark):
+    bsd = (files("starmart.llm") / "licence_texts" / "BSD-3-Clause.txt").read_text("utf-8")
+    docs = spark.createDataFrame([(1, f"Text.\nAll rights reserved.\nReleased under the MIT License.\n{bsd}"), (2, "All rights reserved.")],
+                                 "doc_id long, text string")
+    found = licenses.find_licences(docs, licenses.known_licences(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(1, "MIT"), (2, "Proprietary")]
+
+
 ITEM = "when the seven old ships came home from the north they carried amber salt and a letter for the king"
 
 
@@ -51,13 +59,22 @@ def test_passages_with_replaced_words_are_found(spark):
     rows = [(10, f"A b c, {ITEM.upper()}. And on"), (11, f"x y {changed} z"), (12, f"{half} and nothing more of it"),
             (13, " ".join(reversed(words))), (14, " ".join(words[:8])), (15, ITEM), *ODD]
     docs = spark.createDataFrame([(i, t, "s", 1) for i, t in rows], "doc_id long, text string, words string, item_id int")
-    items = spark.createDataFrame([(1, ITEM), (2, None), (3, "too short"), (None, ITEM)], "item_id long, text string")
+    items = spark.createDataFrame([(1, ITEM), (2, None), (3, "too short for any passage"), (None, ITEM)], "item_id long, text string")
     out = {(r.doc_id, r.item_id): (r.shared_words, r.item_words) for r in decontamination.benchmark_overlaps(docs, items).collect()}
     assert out == {(10, 1): (20, 20), (11, 1): (18, 20), (12, 1): (13, 20), (15, 1): (20, 20)}
     clean = decontamination.drop_contaminated(docs, items)
     assert clean.count() == len(rows) - 4 and clean.columns == docs.columns
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "who sank the last grey ship?"), (2, "one two three four five six seven eight")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Asked: WHO sank the last, grey ship - he"), (2, "who sank the last red ship"), (3, "who sank the last grey"),
+                                  (4, "zero one two three four five six seven eight nine"), (5, "one two three four five six other eight")],
+                                 "doc_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.shared_words) for r in found) == [(1, 1, 6), (4, 2, 8)]
+
+
 def test_no_accepted_replacement_hides_a_passage(spark):
     items = {n: [f"w{n}x{i}" for i in range(n)] for n in (9, 10, 11, 12, 13, 50)}
     docs = []
