@@ -5,12 +5,13 @@ attach dimension attributes from each key's newest dimension row.  Skewed
 customers are handled by aggregating before any per-customer step: a hot
 account becomes one row per (customer, day) or (customer, month) before a
 window or join sees it.  Windows without a partition key run only over
-aggregates whose size is bounded by the calendar or the product list.
+aggregates whose size is bounded by the calendar.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import trim_lower
 from starmart.operators.joins import skew_safe_join
 from starmart.operators.views import RAW_LOAD_TIME, newest_rows
+from starmart.storage import shared_root
 
 AMOUNT_SUM = "decimal(28,2)"
 
@@ -183,19 +185,33 @@ def yoy_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
     return j.select("category", "year", "amount", "prev_amount", growth.alias("growth"))
 
 
+def running_total(df: DataFrame, value: str, order, name: str) -> tuple[DataFrame, Decimal]:
+    """``df`` with the sum of ``value`` up to each row in ``order``, which must be total; also the whole sum.
+
+    Rows are dealt to partitions by ranges of ``order``, stored, and summed up
+    within each.  Only the partitions' sums pass through the driver, which
+    says what each one starts with.
+    """
+    shared_root(df.sparkSession)
+    dealt = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    starts, total = [], Decimal(0)
+    for part, amount in sorted(map(tuple, dealt.groupBy("_part").agg(F.sum(value)).collect())):
+        starts.append((part, total))
+        total += amount
+    offsets = df.sparkSession.createDataFrame(starts, f"_part int, _start {AMOUNT_SUM}")
+    within = F.sum(value).over(Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return dealt.withColumn(name, within).join(offsets, "_part").withColumn(name, F.col(name) + F.col("_start")).drop("_part", "_start"), total
+
+
 def abc_classes(sales: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
     """Pareto classes of products by amount: A up to 80 %, B up to 95 %, C the rest.
 
-    The cumulative share needs one global order, so the window runs over the
-    per-product aggregate in one partition: its size is the number of
-    products, not the number of sales.
+    The cumulative share needs one global order, see ``running_total``.
     """
     per_product = (sales.where(F.col("product_id").isNotNull()).groupBy("product_id")
                    .agg(F.sum(F.coalesce("total_amount", F.lit(0))).cast(AMOUNT_SUM).alias("amount")))
-    w = Window.orderBy(F.desc("amount"), F.asc("product_id")).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum("amount").over(Window.partitionBy())
-    ranked = per_product.select("product_id", "amount", F.sum("amount").over(w).alias("_run"),
-                                total.alias("_total"))
+    ranked, total = running_total(per_product, "amount", (F.desc("amount"), F.asc("product_id")), "_run")
+    ranked = ranked.withColumn("_total", F.lit(total))
     before = F.col("_run") - F.col("amount")
     cls = (F.when(before < F.col("_total") * F.lit(a_share), "A")
            .when(before < F.col("_total") * F.lit(b_share), "B").otherwise("C"))
@@ -240,18 +256,28 @@ def price_changes(products: DataFrame, key: str = "product_id", loaded_at: str =
             .select(key, F.col(loaded_at).alias("changed_at"), "old_price", F.col("price").alias("new_price")))
 
 
+# Products of one customer that are paired with as many others in one join key.
+PAIRED_PRODUCTS = 1_000
+
+
 def cross_sell(sales: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """For each product, the ``k`` other products that most of its customers also bought.
 
-    Sales are reduced to one row per customer and product first, so a customer
-    brings at most the square of the product list, however large the account,
-    and pairs are counted before they are shuffled.  Products absent from
-    ``products`` and rows without a customer or product are left out.
+    Sales are reduced to one row per customer and product first, and pairs are
+    counted before they are shuffled.  The products of a customer with more
+    than ``PAIRED_PRODUCTS`` are cut into blocks of about that size, and each
+    pair of blocks is joined on its own, so a large account spreads over many
+    tasks.  Products absent from ``products`` and rows without a customer or
+    product are left out.
     """
     bought = (sales.select("customer_id", "product_id").dropna().distinct()
               .join(products.select("product_id"), "product_id", "left_semi"))
-    other = bought.select("customer_id", F.col("product_id").alias("related_product_id"))
-    shared = (bought.join(other, "customer_id").where("product_id <> related_product_id")
+    large = bought.groupBy("customer_id").agg(F.ceil(F.count("*") / PAIRED_PRODUCTS).cast("int").alias("_blocks")).where("_blocks > 1")
+    cut = bought.join(large, "customer_id", "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+    own, every = F.pmod(F.xxhash64("product_id"), "_blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    left = cut.select("customer_id", "product_id", own.alias("_block"), every.alias("_other_block"))
+    right = cut.select("customer_id", F.col("product_id").alias("related_product_id"), every.alias("_block"), own.alias("_other_block"))
+    shared = (left.join(right, ["customer_id", "_block", "_other_block"]).where("product_id <> related_product_id")
               .groupBy("product_id", "related_product_id").agg(F.count("*").alias("shared_customers")))
     best = Window.partitionBy("product_id").orderBy(F.desc("shared_customers"), "related_product_id")
     customers = bought.groupBy("product_id").agg(F.count("*").alias("customers"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,10 +30,10 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01) -> DataFr
     """Values of ``column`` holding at least ``min_share`` of the non-null rows.
 
     Counts are exact: a grouped count combines map-side, so its shuffle is one
-    row per value and partition.  The total is taken over that aggregate.
+    row per value and partition.  The total is a sum over that aggregate.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(column).count()
-    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
     return (counts.select(column, share.alias("share_approx"))
             .where(F.col("share_approx") >= min_share))
 

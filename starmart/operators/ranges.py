@@ -20,6 +20,8 @@ from starmart.storage import TableStore, list_dir
 
 ROWS_PER_RANGE = 5_000_000
 _NO_KEY = "none"
+# Manifest entry of an empty folder that keeps the table's columns while no range has rows.
+_COLUMNS = "columns"
 
 
 class RangeTable:
@@ -35,7 +37,10 @@ class RangeTable:
     def folders(self) -> dict[str, str]:
         """The folder of each range; empty if the table has never been written."""
         manifest = self.store.read(self.manifest)
-        return {} if manifest is None else {r["range"]: r["folder"] for r in manifest.collect()}
+        return {} if manifest is None else {r["range"]: r["folder"] for r in manifest.collect() if r["range"] != _COLUMNS}
+
+    def _empty(self) -> str:
+        return self.store.read(self.manifest).where(F.col("range") == _COLUMNS).first()["folder"]
 
     def _width(self) -> int:
         return self.store.read(self.manifest).first()["width"]
@@ -43,7 +48,7 @@ class RangeTable:
     def read(self, ranges=None) -> DataFrame:
         folders = self.folders()
         chosen = [folders[r] for r in folders if ranges is None or r in ranges]
-        return self.spark.read.parquet(*chosen)
+        return self.spark.read.parquet(*(chosen or [self._empty()]))
 
     def _write(self, rows: DataFrame, width: int) -> dict[str, str]:
         folder = f"{self.store.root}/{self.name}/write-{uuid.uuid4().hex}"
@@ -52,20 +57,21 @@ class RangeTable:
         return {n.removeprefix("range="): f"{folder}/{n}" for n, is_dir in list_dir(self.spark, folder)
                 if is_dir and n.startswith("range=")}
 
-    def _publish(self, folders: dict[str, str], width: int) -> DataFrame:
-        rows = [(r, f, width) for r, f in sorted(folders.items())]
+    def _publish(self, folders: dict[str, str], width: int, empty: str | None = None) -> DataFrame:
+        rows = [(r, f, width) for r, f in sorted(folders.items())] + [(_COLUMNS, empty or self._empty(), width)]
         self.store.replace(self.manifest, self.spark.createDataFrame(rows, "range string, folder string, width bigint").coalesce(1))
         return self.read()
 
     def build(self, source: DataFrame, rows_per_range: int = ROWS_PER_RANGE, width: int | None = None) -> DataFrame:
         """Write ``source`` as the whole table, in ranges of ``width`` or with about ``rows_per_range`` rows each."""
+        empty = f"{self.store.root}/{self.name}/columns-{uuid.uuid4().hex}"
+        source.limit(0).write.parquet(empty)
         if width is not None:
-            return self._publish(self._write(source, width), width)
+            return self._publish(self._write(source, width), width, empty)
         s = source.agg(F.count(F.lit(1)).alias("rows"), F.min(self.key).alias("low"), F.max(self.key).alias("high")).first()
         ranges = max(1, -(-s["rows"] // rows_per_range))
         width = max(1, -(-((s["high"] or 0) - (s["low"] or 0) + 1) // ranges))
-        folders = self._write(source, width)
-        return self._publish(folders, width) if folders else source.limit(0)
+        return self._publish(self._write(source, width), width, empty)
 
     def replace(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of all stored ranges that a key of ``keys`` falls in; return the whole table."""
@@ -95,5 +101,5 @@ class RangeTable:
         if not touched:
             return target
         known = touched & set(folders)
-        rows = replace_keys(self.read(known), batch, self.key) if known else batch
+        rows = replace_keys(self.read(known), batch, self.key, self.store, self.name) if known else batch
         return self._publish({**{r: f for r, f in folders.items() if r not in touched}, **self._write(rows, width)}, width)

@@ -80,16 +80,17 @@ def upsert_incremental(store: TableStore, name: str, source: DataFrame, key: str
         if cursor is not None else source.where(F.col(loaded_at).isNotNull())
     if batch.isEmpty():
         return target
-    return store.replace(name, replace_keys(target, batch.select(*target.columns), key))
+    return store.replace(name, replace_keys(target, batch.select(*target.columns), key, store, name))
 
 
-def replace_keys(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def replace_keys(target: DataFrame, batch: DataFrame, key: str, store: TableStore, name: str) -> DataFrame:
     """Target rows whose key is not in ``batch``, plus every batch row.
 
-    The anti join sees only the batch's distinct keys; when that side is
-    small, adaptive execution broadcasts it and the target is never shuffled.
+    The batch's distinct keys are stored first, as ``<name>__batch_keys``, so
+    that Spark knows their size when it plans the join: while they are few,
+    it sends them to the target, whose rows stay where they are.
     """
-    keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    keys = store.replace(f"{name}__batch_keys", batch.select(key).where(F.col(key).isNotNull()).distinct())
     kept = target.join(keys, key, "left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))
 

@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import analytics as operators
 from starmart.plans import analytics as A
 from tests.oracle import assert_matches, duck_rows
 
@@ -104,3 +105,18 @@ def test_segments_cover_every_customer_once(spark, odd_dir):
                          ids=["customer_as_of_sale", "product_price_changes"])
 def test_history_lookups_match_sql(spark, odd_dir, job, sql):
     assert_matches(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_products_of_large_customers_are_paired_in_blocks(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(operators, "PAIRED_PRODUCTS", 7)
+    assert_matches(A.product_cross_sell(spark, odd_dir), odd_dir, A.PRODUCT_CROSS_SELL_SQL)
+
+
+def test_running_totals_over_several_partitions(spark):
+    rows = spark.createDataFrame([(i, i * 37 % 101 - 20) for i in range(500)], "id int, v int").selectExpr("id", "CAST(v AS decimal(28,2)) AS v")
+    out, total = operators.running_total(rows.repartition(5), "v", (F.desc("v"), F.asc("id")), "run")
+    run, want = 0, {}
+    for row in sorted(rows.collect(), key=lambda r: (-r.v, r.id)):
+        run = want[row.id] = run + row.v
+    assert {r.id: r.run for r in out.collect()} == want and total == run
+    assert operators.running_total(rows.where("false"), "v", (F.asc("id"),), "run")[0].collect() == []

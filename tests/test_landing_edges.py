@@ -108,3 +108,13 @@ def test_quarantine_of_clean_sales_is_empty(spark, sf_small):
     store = TableStore(spark, run_folder(spark, "test-clean-store"))
     assert checks.fact_quarantine(spark, folder, store).count() == 0
     assert checks.clean_sales(spark, store).count() == sales.count()
+
+
+def test_streams_take_files_of_any_ending_but_no_deeper_ones(spark):
+    root, state = run_folder(spark, "test-endings"), run_folder(spark, "test-endings-state")
+    for path in ("t/a.csv", "t/b.txt", "t/c", "t/archive/d.csv"):
+        _land(root, path, "id,v\n1,a\n2,b\n")
+    for _ in range(2):
+        landing.load_landed_files(spark, root, lake.list_files(spark, root), state)
+    assert sorted(map(tuple, landing.loaded_files(spark, state).collect())) == [
+        (f"landing/t/{name}", "t", 2) for name in ("a.csv", "b.txt", "c")]

@@ -33,3 +33,11 @@ def test_only_touched_ranges_are_rewritten(spark):
     with pytest.raises(SchemaDriftError):
         fact.upsert(source.drop("quantity"), "fivetran_synced")
     assert fact.folders() == after
+
+
+def test_a_table_that_starts_empty_keeps_its_columns(spark):
+    table = RangeTable(TableStore(spark, run_folder(spark, "test-ranges")), "t", "id")
+    rows = spark.createDataFrame([(5, "a")], "id bigint, v string")
+    assert table.build(rows.limit(0), width=1).schema == rows.schema and table.read().count() == 0
+    assert [tuple(r) for r in table.replace(rows, rows.select("id")).collect()] == [(5, "a")]
+    assert table.replace(rows.limit(0), rows.select("id")).collect() == []

@@ -55,3 +55,18 @@ def test_a_failed_write_leaves_the_table_unchanged(spark):
         raise AssertionError("the broken batch should fail")
     assert store.current_path("f") == before
     assert _rows(store.read("f")) == _rows(src)
+
+
+def test_a_small_batch_leaves_the_stored_table_in_place(spark):
+    store = TableStore(spark, run_folder(spark, "test-in-place"))
+    stored = store.replace("f", spark.range(300_000).selectExpr("id AS sales_id", "uuid() AS note"))
+    batch = spark.range(0, 900, 3).selectExpr("id AS sales_id", "'new' AS note")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        merged = upsert.replace_keys(stored, batch, "sales_id", store, "f")
+        assert merged.where("note = 'new'").count() == 300 and merged.count() == 300_000
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
