@@ -118,3 +118,12 @@ def test_streams_take_files_of_any_ending_but_no_deeper_ones(spark):
         landing.load_landed_files(spark, root, lake.list_files(spark, root), state)
     assert sorted(map(tuple, landing.loaded_files(spark, state).collect())) == [
         (f"landing/t/{name}", "t", 2) for name in ("a.csv", "b.txt", "c")]
+
+
+def test_streams_leave_landed_batches_to_the_loads(spark):
+    root, state = run_folder(spark, "test-batches"), run_folder(spark, "test-batches-state")
+    _land(root, "t/a.csv", "id,v\n1,a\n")
+    for day in ("2024-01-01", "2024-01-02"):
+        lake.land_batch(spark.createDataFrame([("2", "b"), ("3", "c")], "id string, v string").coalesce(1), root, "t", f"{day} 00:00:00")
+        landing.load_landed_files(spark, root, lake.list_files(spark, root), state)
+    assert [tuple(r) for r in landing.loaded_files(spark, state).collect()] == [("landing/t/a.csv", "t", 1)]
