@@ -85,7 +85,10 @@ def _as_versions(state: DataFrame, key: str, attrs) -> DataFrame:
 
 def snapshot(history: DataFrame | None, state: DataFrame, key: str, attrs, run_ts,
              invalidate_hard_deletes: bool = True) -> DataFrame:
-    """Apply one snapshot run of ``state`` (one row per key) to ``history``."""
+    """Apply one snapshot run of ``state`` (one row per key) to ``history``.
+
+    The open versions alone will do for ``history``; closed ones are returned as they are.
+    """
     if history is None:
         return _as_versions(state, key, attrs)
     cols = history.columns
@@ -114,7 +117,8 @@ def catch_up(history: DataFrame | None, raw: DataFrame, key: str, attrs, raw_loa
     Each row falls in the first run whose time is at or after its load time;
     the newest row of each key and run is a candidate version, and it becomes
     a version when it is later than the key's open version.  Versions of a key
-    chain through a window over that key's few versions.
+    chain through a window over that key's few versions.  The open versions
+    alone will do for ``history``; closed ones are returned as they are.
     """
     idx = run_index(F.col(raw_loaded_at), first_run, runs)
     rows = (raw.where(F.col(raw_loaded_at).isNotNull())

@@ -1,8 +1,9 @@
 """Jobs keeping type-2 history of customers, products and salespeople.
 
 Snapshots read the raw dimension tables (not the source views) keyed by id,
-with the load time as the change timestamp.  The history table is written
-after every run, each run producing a new table version.
+with the load time as the change timestamp.  Every run is written: it replaces
+the open versions and adds those it closed to the closed ones, which stay as
+they are.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.clock import batch_label, daily_runs, parse_ts
 from starmart.operators import history
+from starmart.operators.history_table import HistoryTable
 from starmart.operators.views import RAW_LOAD_TIME
 from starmart.sources.tables import RawTables
 from starmart.storage import TableStore, run_folder
@@ -41,8 +43,8 @@ def snapshot_of_state(store: TableStore, name: str, state: DataFrame, run_ts,
                       invalidate_hard_deletes: bool = True) -> DataFrame:
     """Apply a prepared source state (one row per key) to stored history ``name``."""
     _, key, attrs = HISTORIES[name]
-    updated = history.snapshot(store.read(name), state, key, attrs, run_ts, invalidate_hard_deletes)
-    return store.replace(name, updated)
+    table = HistoryTable(store, name)
+    return table.advance(history.snapshot(table.open_versions(), state, key, attrs, run_ts, invalidate_hard_deletes))
 
 
 def run_history(spark: SparkSession, tables_dir: str, name: str, runs=SNAPSHOT_RUNS,
@@ -91,12 +93,12 @@ def replay_history(spark: SparkSession, tables_dir: str, name: str, first_run: s
     if done is not None:
         last_done = done.agg(F.max("last_run")).first()[0]
         next_run = (parse_ts(last_done) - start).days + 1
-    out = store.read(name)
+    table = HistoryTable(store, name)
+    out = table.read()
     while next_run < total:
         count = min(runs_per_write, total - next_run)
         first = start + dt.timedelta(days=next_run)
-        updated = history.catch_up(store.read(name), raw, key, attrs, RAW_LOAD_TIME, first, count)
-        out = store.replace(name, updated)
+        out = table.advance(history.catch_up(table.open_versions(), raw, key, attrs, RAW_LOAD_TIME, first, count))
         last = first + dt.timedelta(days=count - 1)
         store.replace(progress_name, spark.createDataFrame(
             [(batch_label(last),)], "label string").select(

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import history
+from starmart.operators.history_table import HistoryTable
 from starmart.plans import history as jobs
 from starmart.storage import TableStore, run_folder
 from tests.oracle import assert_matches
@@ -69,3 +70,55 @@ def test_replay_resumes_after_a_stop(spark, odd_dir):
                                   "2025-06-01 06:00:00", runs_per_write=400, store=store)
     whole = jobs.scd_customer_daily_replay(spark, odd_dir)
     assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
+SCHEMA = "customer_id bigint, customer_name string, country string, _fivetran_synced timestamp_ntz"
+
+
+def _files(spark, store):
+    """Every file of the closed versions with its size and time of change."""
+    folders = [folder for kind, folder in HistoryTable(store, "scd_customer").parts() if kind == "closed"]
+    if not folders:
+        return set()
+    found = spark.read.format("binaryFile").load(folders).select("path", "length", "modificationTime")
+    return {tuple(r) for r in found.collect()}
+
+
+def test_closed_versions_are_written_once(spark):
+    store = TableStore(spark, run_folder(spark, "test-closed"))
+    seen = set()
+    for month in range(1, 6):
+        # Customer 1 changes each month, customer 2 is deleted in March, customer 3 never changes.
+        rows = [(1, f"A{month}", "x", _ts(f"2024-0{month}-01")), (3, "C", "x", _ts("2024-01-01"))]
+        rows += [(2, "B", "x", _ts("2024-01-01"))] if month < 3 else []
+        out = jobs.snapshot_run(store, "scd_customer", spark.createDataFrame(rows, SCHEMA), f"2024-0{month}-02")
+        now = _files(spark, store)
+        assert seen <= now and len(now) > len(seen) or month == 1
+        seen = now
+    assert out.count() == out.select("scd_id").distinct().count() == 7
+    opened = HistoryTable(store, "scd_customer").open_versions()
+    assert sorted((r.customer_id, r.customer_name) for r in opened.collect()) == [(1, "A5"), (3, "C")]
+
+
+def test_a_failed_run_changes_nothing(spark, monkeypatch):
+    store = TableStore(spark, run_folder(spark, "test-failed"))
+    first = spark.createDataFrame([(1, "A", "x", _ts("2024-01-01"))], SCHEMA)
+    later = spark.createDataFrame([(1, "B", "x", _ts("2024-02-01"))], SCHEMA)
+    jobs.snapshot_run(store, "scd_customer", first, "2024-01-02")
+    with monkeypatch.context() as patch:
+        # The run's files are written, but it stops before they are published.
+        patch.setattr(store, "replace", lambda *_: (_ for _ in ()).throw(OSError("lost")))
+        with pytest.raises(OSError):
+            jobs.snapshot_run(store, "scd_customer", later, "2024-02-02")
+    assert [r.customer_name for r in HistoryTable(store, "scd_customer").read().collect()] == ["A"]
+    out = jobs.snapshot_run(store, "scd_customer", later, "2024-02-02")
+    assert sorted((r.customer_name, r.valid_to is None) for r in out.collect()) == [("A", False), ("B", True)]
+
+
+def test_history_of_an_empty_source(spark):
+    store = TableStore(spark, run_folder(spark, "test-empty"))
+    none = spark.createDataFrame([], SCHEMA)
+    assert jobs.snapshot_run(store, "scd_customer", none, "2024-01-02").count() == 0
+    one = spark.createDataFrame([(1, "A", "x", _ts("2024-01-03"))], SCHEMA)
+    assert jobs.snapshot_run(store, "scd_customer", one, "2024-01-04").count() == 1
+    assert [r.valid_to for r in jobs.snapshot_run(store, "scd_customer", none, "2024-01-05").collect()] == [_ts("2024-01-05")]
