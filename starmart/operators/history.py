@@ -21,6 +21,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.functions.clock import epoch_micros, ntz, run_index
 from starmart.operators.views import LOAD_TIME
@@ -83,6 +84,11 @@ def _as_versions(state: DataFrame, key: str, attrs) -> DataFrame:
                         F.lit(None).cast("timestamp_ntz").alias("valid_to"))
 
 
+def version_schema(state: DataFrame, key: str, attrs) -> StructType:
+    """The columns of a history of ``state``."""
+    return _as_versions(state, key, attrs).schema
+
+
 def snapshot(history: DataFrame | None, state: DataFrame, key: str, attrs, run_ts,
              invalidate_hard_deletes: bool = True) -> DataFrame:
     """Apply one snapshot run of ``state`` (one row per key) to ``history``.

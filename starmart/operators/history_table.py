@@ -1,64 +1,61 @@
 """A stored type-2 history whose closed versions are written once and never again.
 
 Most versions of a long history are closed, and closed versions don't change.
-Each run therefore reads and replaces only the open versions; those it closes
-go to a folder of their own, which later runs leave alone.  A small manifest
-lists the folders that make up the history now.  Publishing it is the last step
-of a run, so readers see a run's closed and opened versions together and a
-failed run changes nothing.
+Each run therefore reads and replaces only the open versions.  It writes one
+folder, ``run-<n>``, with the versions that are open after it in ``part=open`` and
+those it closed in ``part=closed``.  The history is the open part of the newest run
+and the closed parts of all.  A run counts once Spark has put ``_SUCCESS`` into
+its folder, so readers see what it closed and opened together, and a failed run
+changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starmart.storage import TableStore, path_exists
-
-_OPEN, _CLOSED = "open", "closed"
-# Manifest entry of an empty folder that keeps the history's columns while it has no rows.
-_COLUMNS = "columns"
+from starmart.storage import TableStore, list_dir, matching_paths
 
 
 class HistoryTable:
-    """History ``name`` of ``store``; open versions are those with a null ``valid_to``."""
-
-    def __init__(self, store: TableStore, name: str):
-        self.store, self.spark = store, store.spark
-        self.folder, self.manifest = f"{store.root}/{name}", f"{name}_parts"
-
-    def parts(self) -> list[tuple[str, str]]:
-        """Kind and folder of each part, oldest first; empty if no run has been published yet."""
-        manifest = self.store.read(self.manifest)
-        return [] if manifest is None else [(r["kind"], r["folder"]) for r in manifest.orderBy("position").collect()]
-
-    def _load(self, kinds: tuple[str, ...]) -> DataFrame | None:
-        parts = self.parts()
-        return self.spark.read.parquet(*[folder for kind, folder in parts if kind in kinds]) if parts else None
+    """History ``name`` of ``store`` with the columns of ``schema``; open versions have a null ``valid_to``."""
+
+    def __init__(self, store: TableStore, name: str, schema: StructType):
+        self.spark, self.folder, self.schema = store.spark, f"{store.root}/{name}", schema
+
+    def parts(self, kind: str) -> list[str] | None:
+        """Folders of the ``open`` or the ``closed`` versions, or None before the first run."""
+        found: dict[str, set[str]] = {}
+        for path in matching_paths(self.spark, f"{self.folder}/run-*/*"):
+            run, _, entry = path.rpartition("/")
+            found.setdefault(run, set()).add(entry)
+        runs = sorted(run for run, entries in found.items() if "_SUCCESS" in entries)
+        if not runs:
+            return None
+        return [f"{run}/part={kind}" for run in (runs[-1:] if kind == "open" else runs) if f"part={kind}" in found[run]]
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read(self) -> DataFrame | None:
         """All versions, or None before the first run."""
-        return self._load((_COLUMNS, _CLOSED, _OPEN))
+        opened = self.parts("open")
+        return None if opened is None else self._load(opened + self.parts("closed"))
 
     def open_versions(self) -> DataFrame | None:
         """The versions that a run may still change, or None before the first run."""
-        return self._load((_COLUMNS, _OPEN))
+        opened = self.parts("open")
+        return None if opened is None else self._load(opened)
 
     def advance(self, versions: DataFrame) -> DataFrame:
         """Put ``versions`` in the place of the open ones and return the whole history.
 
-        Those of ``versions`` that are closed are added to the closed part for good.
+        Those of ``versions`` that are closed are added to the closed ones for good.
         """
-        folder = f"{self.folder}/run-{uuid.uuid4().hex}"
-        versions.withColumn("part", F.when(F.col("valid_to").isNull(), _OPEN).otherwise(_CLOSED)).write.partitionBy("part").parquet(folder)
-        parts = [(kind, path) for kind, path in self.parts() if kind != _OPEN]
-        if not parts:
-            columns = f"{self.folder}/columns-{uuid.uuid4().hex}"
-            versions.limit(0).write.parquet(columns)
-            parts = [(_COLUMNS, columns)]
-        parts += [(kind, path) for kind in (_CLOSED, _OPEN) if path_exists(self.spark, path := f"{folder}/part={kind}")]
-        self.store.replace(self.manifest, self.spark.createDataFrame(
-            [(i, *part) for i, part in enumerate(parts)], "position int, kind string, folder string").coalesce(1))
+        taken = [int(name.removeprefix("run-")) for name, _ in list_dir(self.spark, self.folder) if name.startswith("run-")]
+        part = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
+        versions.withColumn("part", part).write.partitionBy("part").parquet(f"{self.folder}/run-{max(taken, default=0) + 1:08d}")
         return self.read()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.functions.clock import batch_label, daily_runs, parse_ts
 from starmart.operators import history
 from starmart.operators.history_table import HistoryTable
-from starmart.operators.views import RAW_LOAD_TIME
+from starmart.operators.views import LOAD_TIME, RAW_LOAD_TIME
 from starmart.sources.tables import RawTables
 from starmart.storage import TableStore, run_folder
 
@@ -43,7 +43,7 @@ def snapshot_of_state(store: TableStore, name: str, state: DataFrame, run_ts,
                       invalidate_hard_deletes: bool = True) -> DataFrame:
     """Apply a prepared source state (one row per key) to stored history ``name``."""
     _, key, attrs = HISTORIES[name]
-    table = HistoryTable(store, name)
+    table = HistoryTable(store, name, history.version_schema(state, key, attrs))
     return table.advance(history.snapshot(table.open_versions(), state, key, attrs, run_ts, invalidate_hard_deletes))
 
 
@@ -93,7 +93,7 @@ def replay_history(spark: SparkSession, tables_dir: str, name: str, first_run: s
     if done is not None:
         last_done = done.agg(F.max("last_run")).first()[0]
         next_run = (parse_ts(last_done) - start).days + 1
-    table = HistoryTable(store, name)
+    table = HistoryTable(store, name, history.version_schema(raw.withColumnRenamed(RAW_LOAD_TIME, LOAD_TIME), key, attrs))
     out = table.read()
     while next_run < total:
         count = min(runs_per_write, total - next_run)

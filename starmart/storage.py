@@ -42,6 +42,12 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(jpath)]
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths that match a glob pattern; empty if none does."""
+    fs, jpattern = _fs(spark, pattern)
+    return [s.getPath().toString() for s in fs.globStatus(jpattern) or []]
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     fs.mkdirs(jpath)

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,9 +76,14 @@ def test_replay_resumes_after_a_stop(spark, odd_dir):
 SCHEMA = "customer_id bigint, customer_name string, country string, _fivetran_synced timestamp_ntz"
 
 
+def _table(spark, store):
+    state = spark.createDataFrame([], SCHEMA.replace("_fivetran_synced", "fivetran_synced"))
+    return HistoryTable(store, "scd_customer", history.version_schema(state, "customer_id", ("customer_name", "country")))
+
+
 def _files(spark, store):
     """Every file of the closed versions with its size and time of change."""
-    folders = [folder for kind, folder in HistoryTable(store, "scd_customer").parts() if kind == "closed"]
+    folders = _table(spark, store).parts("closed")
     if not folders:
         return set()
     found = spark.read.format("binaryFile").load(folders).select("path", "length", "modificationTime")
@@ -96,21 +102,20 @@ def test_closed_versions_are_written_once(spark):
         assert seen <= now and len(now) > len(seen) or month == 1
         seen = now
     assert out.count() == out.select("scd_id").distinct().count() == 7
-    opened = HistoryTable(store, "scd_customer").open_versions()
+    opened = _table(spark, store).open_versions()
     assert sorted((r.customer_id, r.customer_name) for r in opened.collect()) == [(1, "A5"), (3, "C")]
 
 
-def test_a_failed_run_changes_nothing(spark, monkeypatch):
+def test_a_failed_run_changes_nothing(spark):
     store = TableStore(spark, run_folder(spark, "test-failed"))
     first = spark.createDataFrame([(1, "A", "x", _ts("2024-01-01"))], SCHEMA)
     later = spark.createDataFrame([(1, "B", "x", _ts("2024-02-01"))], SCHEMA)
     jobs.snapshot_run(store, "scd_customer", first, "2024-01-02")
-    with monkeypatch.context() as patch:
-        # The run's files are written, but it stops before they are published.
-        patch.setattr(store, "replace", lambda *_: (_ for _ in ()).throw(OSError("lost")))
-        with pytest.raises(OSError):
-            jobs.snapshot_run(store, "scd_customer", later, "2024-02-02")
-    assert [r.customer_name for r in HistoryTable(store, "scd_customer").read().collect()] == ["A"]
+    # What a run leaves behind that was stopped while Spark moved its files into place.
+    broken = jobs.snapshot_run(store, "scd_customer", later, "2024-02-02")
+    assert broken.count() == 2
+    os.remove(os.path.join(store.root.removeprefix("file:"), "scd_customer", "run-00000002", "_SUCCESS"))
+    assert [r.customer_name for r in _table(spark, store).read().collect()] == ["A"]
     out = jobs.snapshot_run(store, "scd_customer", later, "2024-02-02")
     assert sorted((r.customer_name, r.valid_to is None) for r in out.collect()) == [("A", False), ("B", True)]
 
