@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import analytics, approx, segments, timeseries
+from starmart.functions.clock import parse_ts
+from starmart.operators import analytics, approx, restatement, segments, timeseries
 from starmart.operators.views import RAW_LOAD_TIME, newest_rows
 from starmart.sources.tables import RawTables
 
@@ -55,6 +56,14 @@ def salesperson_rank_by_region(spark: SparkSession, tables_dir: str) -> DataFram
         "region", "year", "salesperson_id", "amount", "rank")
 
 
+def sales_report_restatement(spark: SparkSession, tables_dir: str, first_report: str = "2021-02-01 06:00:00", reports: int = 53) -> DataFrame:
+    """Every monthly sales report as it read when it ran, and how each month's amount changed since the one before.
+
+    Shows how much late deliveries and corrections moved figures that were already reported.
+    """
+    return restatement.monthly_restatements(RawTables(spark, tables_dir)["salesfact"], parse_ts(first_report), reports, RAW_LOAD_TIME, SALES_TIEBREAK)
+
+
 def _dated_customer_sales(raw: RawTables) -> DataFrame:
     return current_sales(raw).where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
 
@@ -293,3 +302,21 @@ r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY shared_custo
 SELECT product_id, CAST(position AS INTEGER) AS position, related_product_id, shared_customers, customers
 FROM r JOIN n USING (product_id) WHERE position <= 10
 """
+
+SALES_REPORT_RESTATEMENT_SQL = """
+WITH reports AS (SELECT unnest(generate_series(TIMESTAMP '2021-02-01 06:00:00', TIMESTAMP '2025-06-01 06:00:00',
+                                               INTERVAL 1 MONTH)) AS run),
+seen AS (SELECT run, date, total_amount, row_number() OVER (PARTITION BY run, sales_id ORDER BY _fivetran_synced DESC,
+           quantity DESC NULLS LAST, total_amount DESC NULLS LAST, customer_id DESC NULLS LAST,
+           product_id DESC NULLS LAST, salesperson_id DESC NULLS LAST, date DESC NULLS LAST) AS rn
+         FROM reports JOIN salesfact ON _fivetran_synced <= run WHERE sales_id IS NOT NULL),
+months AS (SELECT run, year(date) AS year, month(date) AS month, count(*) AS sales, sum(coalesce(total_amount, 0)) AS amount
+           FROM seen WHERE rn = 1 AND date IS NOT NULL GROUP BY ALL),
+starts AS (SELECT year, month, min(run) AS start FROM months GROUP BY ALL),
+filled AS (SELECT r.run, s.year, s.month, coalesce(m.sales, 0) AS sales, coalesce(m.amount, 0) AS amount
+           FROM starts s JOIN reports r ON r.run >= s.start
+           LEFT JOIN months m ON m.run = r.run AND m.year = s.year AND m.month = s.month)
+SELECT CAST(run AS DATE) AS report_date, year, month, sales, amount,
+       amount - coalesce(lag(amount) OVER (PARTITION BY year, month ORDER BY run), 0) AS change
+FROM filled
+"""

@@ -1,9 +1,11 @@
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import analytics as operators
+from starmart.operators import restatement
 from starmart.plans import analytics as A
 from tests.oracle import assert_matches, duck_rows
 
@@ -21,6 +23,7 @@ CASES = [
     (A.product_abc_classes, A.PRODUCT_ABC_CLASSES_SQL),
     (A.daily_sales_anomalies, A.DAILY_SALES_ANOMALIES_SQL),
     (A.product_cross_sell, A.PRODUCT_CROSS_SELL_SQL),
+    (A.sales_report_restatement, A.SALES_REPORT_RESTATEMENT_SQL),
 ]
 
 
@@ -120,3 +123,17 @@ def test_running_totals_over_several_partitions(spark):
         run = want[row.id] = run + row.v
     assert {r.id: r.run for r in out.collect()} == want and total == run
     assert operators.running_total(rows.where("false"), "v", (F.asc("id"),), "run")[0].collect() == []
+
+
+def test_reports_after_a_late_correction(spark):
+    when = dt.datetime
+    day = dt.date(2024, 1, 5)
+    rows = [(1, day, 1, 10, when(2024, 2, 1, 6)),  # just in time for the first report
+            (1, day, 1, 10, when(2024, 2, 1, 6)),  # delivered twice
+            (2, day, 1, None, when(2024, 2, 1, 6, 0, 0, 1)),  # a moment too late for it
+            (1, dt.date(2024, 2, 5), 1, 12, when(2024, 3, 20)),  # moved to the next month
+            (2, None, 1, 5, when(2024, 3, 21)), (3, day, 1, 99, None), (4, day, 1, 99, when(2024, 5, 2))]
+    sales = spark.createDataFrame(rows, "sales_id long, date date, quantity long, total_amount long, loaded timestamp_ntz")
+    out = restatement.monthly_restatements(sales, when(2024, 2, 1, 6), 4, "loaded", ("quantity", "total_amount")).collect()
+    assert sorted((r.report_date.month, r.month, r.sales, int(r.amount), int(r.change)) for r in out) == [
+        (2, 1, 1, 10, 10), (3, 1, 2, 10, 0), (4, 1, 0, 0, -10), (4, 2, 1, 12, 12), (5, 1, 0, 0, 0), (5, 2, 1, 12, 0)]
