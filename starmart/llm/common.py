@@ -57,7 +57,8 @@ def numbered(df: DataFrame, name: str) -> tuple[DataFrame, int]:
         starts.append((part, total))
         total += rows
     offsets = df.sparkSession.createDataFrame(starts, "_part long, _start long")
-    out = place.join(offsets, "_part").withColumn(name, F.col("_start") + F.col("_at"))
+    # One row per partition is small enough to send, and the numbered rows stay where they are.
+    out = place.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_start") + F.col("_at"))
     return out.select(*df.columns, name), total
 
 
