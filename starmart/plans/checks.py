@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import name_key
-from starmart.operators import quality, views
-from starmart.sources.tables import RawTables
+from starmart.operators import quality, relationships, views
+from starmart.sources.tables import SALES_SCHEMA_TABLES, RawTables
 from starmart.storage import TableStore, run_folder
 
 # The declared checks: (model, column) for unique; model -> columns for not
@@ -336,3 +336,25 @@ WITH k AS (SELECT lower(trim(regexp_replace(nfc_normalize(customer_name), '\s+',
 SELECT name_key, count(DISTINCT customer_id) AS customers, count(DISTINCT customer_name) AS spellings
 FROM k GROUP BY name_key HAVING count(DISTINCT customer_id) >= 2
 """
+
+
+def discover_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of all raw tables that share values, with coverage and orphans, to declare references from."""
+    raw = RawTables(spark, tables_dir)
+    return relationships.shared_values({name: raw[name] for name in SALES_SCHEMA_TABLES})
+
+
+_VALUES_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS tab, col, value FROM (
+  UNPIVOT (SELECT typeof(COLUMNS(*)) || ':' || CAST(COLUMNS(*) AS VARCHAR) AS "\\0" FROM {name}) ON COLUMNS(*) INTO NAME col VALUE value)"""
+                                 for name in SALES_SCHEMA_TABLES)
+
+DISCOVER_RELATIONSHIPS_SQL = f"""
+WITH v AS (SELECT tab, col, value, count(*) AS n FROM ({_VALUES_SQL}) GROUP BY ALL),
+c AS (SELECT tab, col, count(*) AS vals, sum(n) AS total, max(n) = 1 AS is_unique FROM v GROUP BY ALL),
+m AS (SELECT a.tab AS ct, a.col AS cc, b.tab AS pt, b.col AS pc, count(*) AS matched, sum(a.n) AS covered
+      FROM v a JOIN v b ON a.value = b.value AND a.tab <> b.tab GROUP BY ALL)
+SELECT ct AS child_table, cc AS child_column, pt AS parent_table, pc AS parent_column, c.vals AS child_values,
+       matched AS matched_values, CAST(c.total - covered AS BIGINT) AS orphan_rows, p.is_unique AS parent_unique
+FROM m JOIN c ON c.tab = ct AND c.col = cc JOIN c p ON p.tab = pt AND p.col = pc
+"""

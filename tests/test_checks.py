@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import quality
+from starmart.operators import quality, relationships
 from starmart.plans import checks
 from tests.oracle import assert_matches
 
@@ -20,6 +20,7 @@ CASES = [
     (checks.customer_namesakes, checks.CUSTOMER_NAMESAKES_SQL),
     (checks.seed_load, checks.SEED_LOAD_SQL),
     (checks.quarantine_reason_counts, checks.QUARANTINE_REASON_COUNTS_SQL),
+    (checks.discover_relationships, checks.DISCOVER_RELATIONSHIPS_SQL),
 ]
 
 
@@ -74,3 +75,14 @@ def test_namesake_key_ignores_case_space_and_composition(spark):
     keys = [r[0] for r in df.select(name_key("n")).collect()]
     assert keys[0] == keys[1] == keys[2] == "josé ortega"
     assert keys[3] == "jose ortega"
+
+
+def test_relationships_of_small_tables(spark):
+    long = "x" * 100
+    tables = {"a": spark.createDataFrame([(1, "é", 0.0, [1]), (1, long, 2.0, [1]), (9, None, None, None)], "k long, t string, d double, l array<int>"),
+              "b": spark.createDataFrame([(1, "e\u0301", -0.0), (2, long, 3.0), (3, long, 3.0)], "id long, t string, d double"),
+              "c": spark.createDataFrame([], "id long"), "d": spark.createDataFrame([(1,)], "id int")}
+    got = {tuple(r) for r in relationships.shared_values(tables).collect()}
+    assert got == {("a", "k", "b", "id", 2, 1, 1, True), ("b", "id", "a", "k", 3, 1, 2, False),
+                   ("a", "t", "b", "t", 2, 1, 1, False), ("b", "t", "a", "t", 2, 1, 1, True),
+                   ("a", "d", "b", "d", 2, 1, 1, False), ("b", "d", "a", "d", 2, 1, 2, True)}
