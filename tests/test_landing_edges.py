@@ -48,6 +48,25 @@ def test_every_file_is_loaded_and_the_last_one_stays(spark):
     assert [r.id for r in store.read("x").collect()] == ["7"]
 
 
+def test_loading_by_file_takes_a_few_jobs_for_many_files(spark):
+    root, store = run_folder(spark, "test-many-files"), TableStore(spark, run_folder(spark, "test-many-files-store"))
+    for n in range(60):
+        _land(root, f"t/f{n}.csv", f"id,v\n{n},a\n")
+    _land(root, "t/head only.csv", "id,v\n")
+    _land(root, "u/f7.csv", '"w\n1",id\nb,8\n')
+    _land(root, "u/other.csv", '"w\n2",id\nc,9\n')
+    listing = lake.list_files(spark, root)
+    jobs = spark.sparkContext.statusTracker()
+    assert listing.count() == 63
+    before = max(jobs.getJobIdsForGroup())
+    out = {r.table_name: (r.data_files, r.rows_loaded) for r in replication.load_full(spark, root, listing, store, RUN, by="file").collect()}
+    assert max(jobs.getJobIdsForGroup()) - before < 40
+    assert out == {f"f{n}": (1, 1) for n in range(60)} | {"f7": (2, 2), "head only": (0, 0), "other": (1, 1)}
+    assert [(r.id, r.v) for r in store.read("f59").collect()] == [("59", "a")]
+    assert store.read("f7").columns == ["w\n1", "id", "Ingestion_Time"] and store.read("other").columns[0] == "w\n2"
+    assert store.read("head only").columns == ["id", "v", "Ingestion_Time"] and store.read("head only").count() == 0
+
+
 def test_a_file_with_an_old_time_is_still_streamed(spark):
     root, state = run_folder(spark, "test-old-file"), run_folder(spark, "test-old-file-state")
     _land(root, "t/new.csv", "id\n1\n", 1_700_000_000)
