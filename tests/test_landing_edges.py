@@ -67,6 +67,21 @@ def test_loading_by_file_takes_a_few_jobs_for_many_files(spark):
     assert store.read("head only").columns == ["id", "v", "Ingestion_Time"] and store.read("head only").count() == 0
 
 
+def test_many_files_are_listed_in_few_tasks(spark):
+    root, state = run_folder(spark, "test-listing"), run_folder(spark, "test-listing-state")
+    for n in range(300):
+        _land(root, f"t/f{n}.csv", f"id\n{n}\n")
+    listing, status = lake.list_files(spark, root), spark.sparkContext.statusTracker()
+    assert listing.count() == 300
+    before = max(status.getJobIdsForGroup())
+    landing.load_landed_files(spark, root, listing, state)
+    spark.sparkContext.range(1).count()
+    jobs = [status.getJobInfo(job) for job in range(before + 1, max(status.getJobIdsForGroup()))]
+    stages = [status.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+    assert max(s.numTasks for s in stages if s) < 100
+    assert landing.loaded_files(spark, state).count() == 300
+
+
 def test_a_file_with_an_old_time_is_still_streamed(spark):
     root, state = run_folder(spark, "test-old-file"), run_folder(spark, "test-old-file-state")
     _land(root, "t/new.csv", "id\n1\n", 1_700_000_000)
