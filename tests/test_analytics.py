@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import analytics as operators
-from starmart.operators import restatement
+from starmart.operators import baskets, restatement
 from starmart.plans import analytics as A
 from tests.oracle import assert_matches, duck_rows
 
@@ -115,6 +115,20 @@ def test_products_of_large_customers_are_paired_in_blocks(spark, odd_dir, monkey
     assert_matches(A.product_cross_sell(spark, odd_dir), odd_dir, A.PRODUCT_CROSS_SELL_SQL)
 
 
+def test_pairs_of_products_are_counted_per_basket(spark):
+    rows = spark.range(20_000).selectExpr("id % 4000 AS c", "id % 7 + id % 3 AS p").groupBy("c").agg(F.array_sort(F.collect_set(F.col("p").cast("int"))).alias("members"))
+    want = {(a, b): n for a, b, n in map(tuple, rows.select("members", F.explode("members").alias("a")).select(F.explode("members").alias("b"), "a")
+                                         .where("a <= b").groupBy("a", "b").count().select("a", "b", "count").collect())}
+    counted = baskets.pair_counts(rows, 9)
+    assert {(r.item, r.other): r.baskets for r in counted.collect()} == want
+
+
+@pytest.mark.parametrize("setting,value", [("COUNTED_ITEMS", 0), ("PAIRS_AT_ONCE", 3)])
+def test_pairs_of_very_many_products_are_counted_in_chunks(spark, odd_dir, monkeypatch, setting, value):
+    monkeypatch.setattr(baskets, setting, value)
+    assert_matches(A.product_cross_sell(spark, odd_dir), odd_dir, A.PRODUCT_CROSS_SELL_SQL)
+
+
 def test_running_totals_over_several_partitions(spark):
     rows = spark.createDataFrame([(i, i * 37 % 101 - 20) for i in range(500)], "id int, v int").selectExpr("id", "CAST(v AS decimal(28,2)) AS v")
     out, total = operators.running_total(rows.repartition(5), "v", (F.desc("v"), F.asc("id")), "run")
