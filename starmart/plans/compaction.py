@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.sources import lake
-from starmart.storage import TableStore, run_concurrently
+from starmart.storage import TableStore, few_listing_tasks, run_concurrently
 
 # Where a compacted record comes from: its file's modification time, the file, and its place there.
 ORIGIN = ("_modified", "_file", "_place")
@@ -69,7 +69,8 @@ def compact(spark: SparkSession, root: str, listing: DataFrame, store: TableStor
         store.append(_manifest(table), pending)
         return table
 
-    return run_concurrently(merge, tables)
+    with few_listing_tasks(spark):
+        return run_concurrently(merge, tables)
 
 
 def compacted_records(spark: SparkSession, store: TableStore, tables: list[str]) -> DataFrame:

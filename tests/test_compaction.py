@@ -65,3 +65,14 @@ def test_empty_landing_zone(spark):
     store = TableStore(spark, run_folder(spark, "test-compacted"))
     tables = compaction.compact(spark, "nowhere", spark.createDataFrame([], schema), store)
     assert compaction.compacted_records(spark, store, tables).collect() == []
+
+
+def test_many_files_are_listed_in_few_tasks(spark):
+    root, status = run_folder(spark, "test-many"), spark.sparkContext.statusTracker()
+    listing = _land(root, [(f"landing/t/f{i}.csv", DAY, f"id\n{i}\n") for i in range(300)])
+    assert spark.range(5).count() == 5
+    before = max(status.getJobIdsForGroup())
+    _, records = _compacted(spark, root, [listing])
+    jobs = [status.getJobInfo(job) for job in range(before + 1, max(status.getJobIdsForGroup()))]
+    stages = [status.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+    assert len(records) == 300 and max(s.numTasks for s in stages if s) < 100
