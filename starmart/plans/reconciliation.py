@@ -87,11 +87,11 @@ def join_differences(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataF
 
     ``dimensions`` holds the dimension table of each key.  A fact row matches
     as many joined rows as the product of the times its keys occur in the
-    dimensions, so nothing is joined but these counts, with amounts that are
-    already totalled by key.
+    dimensions, so nothing is joined but these counts.
     """
     keys = list(dimensions)
-    counted = fact.groupBy(*keys).agg(F.sum(F.coalesce("total_amount", F.lit(0))).alias("_amount"))
+    counted = fact.select(*keys, F.coalesce("total_amount", F.lit(0)).alias("_amount"))
+    # The largest dimension comes first, while a sale holds nothing but its keys.
     for key, table in dimensions.items():
         times = table.groupBy(key).agg(F.count("*").alias(f"_times_{key}"))
         counted = counted.join(times, key, "left").withColumn(f"_times_{key}", F.coalesce(f"_times_{key}", F.lit(0)))
@@ -132,11 +132,11 @@ def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     customer, product, salesperson, date = (raw[t] for t in ("dimcustomer", "dimproduct", "dimsalesperson", "dimdate"))
     monthly = marts.customer_monthly_purchases(fact, customer, product, date, ordered=False).groupBy("year", "month").agg(
         F.sum("totalspent").alias("mart_amount"))
-    daily = marts.sales_person_product(fact, salesperson, product, customer, date, ordered=False)
+    daily = marts.sales_person_product(fact, salesperson, product, customer, date, ordered=False, by=marts.BY_CUSTOMER)
     daily = daily.groupBy(F.year("salesdate").alias("year"), F.month("salesdate").alias("month")).agg(F.sum("totalsalesamount").alias("mart_amount"))
     own = monthly.select(F.lit("mart_customer_monthly").alias("mart"), "*").unionByName(
         daily.select(F.lit("mart_salesperson_product").alias("mart"), "*"))
-    dimensions = {"date": date, "product_id": product, "customer_id": customer, "salesperson_id": salesperson}
+    dimensions = {"customer_id": customer, "date": date, "product_id": product, "salesperson_id": salesperson}
     return reconcile(join_differences(fact, dimensions), own)
 
 

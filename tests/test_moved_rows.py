@@ -3,6 +3,7 @@
 import pytest
 
 from starmart.operators import marts
+from starmart.plans import reconciliation
 
 
 def _hashed(df) -> int:
@@ -27,3 +28,10 @@ def test_marts_deal_rows_out_once_for_totals_and_order(tables):
                  marts.customer_monthly_purchases(fact, d["customer"], d["product"], date)):
         plan = mart._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_differences_total_sales_by_month_only(tables):
+    fact, d, date = tables
+    dimensions = {"customer_id": d["customer"], "date": date, "product_id": d["product"], "salesperson_id": d["salesperson"]}
+    # One exchange counts the days and one totals the months; the other dimensions already lie in ranges of their ids.
+    assert _hashed(reconciliation.join_differences(fact, dimensions)) == 2
