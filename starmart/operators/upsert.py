@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.clock import ntz, run_index
 from starmart.operators.cursors import high_water_mark
-from starmart.storage import TableStore
+from starmart.storage import TableStore, run_folder
 
 
 class SchemaDriftError(ValueError):
@@ -96,7 +96,7 @@ def replace_keys(target: DataFrame, batch: DataFrame, key: str, store: TableStor
 
 
 def catch_up_upsert(target: DataFrame | None, source: DataFrame, key: str, loaded_at: str,
-                    first_run, runs: int) -> DataFrame:
+                    first_run, runs: int, store: TableStore | None = None, name: str = "catch_up") -> DataFrame:
     """Apply ``runs`` daily upsert runs starting at ``first_run`` in one pass.
 
     Equivalent to one ``upsert_incremental`` per run against a source that
@@ -104,7 +104,9 @@ def catch_up_upsert(target: DataFrame | None, source: DataFrame, key: str, loade
     time).  Each row belongs to the first run at or after its load time; a
     key's rows from its latest run replace everything earlier of that key, and
     several rows of one key in that run are all kept.  With no ``target`` the
-    first run is a full build, so rows without a load time enter there.
+    first run is a full build, so rows without a load time enter there.  The
+    keys with rows to drop are stored first, as ``<name>__renewed_keys`` of
+    ``store`` or, without one, in a folder of their own.
     """
     idx = run_index(F.col(loaded_at), first_run, runs)
     if target is None:
@@ -115,11 +117,11 @@ def catch_up_upsert(target: DataFrame | None, source: DataFrame, key: str, loade
             if cursor is not None else F.col(loaded_at).isNotNull()
         rows = source.where(newer)
     rows = rows.withColumn("_run", idx).where(F.col("_run").isNotNull())
-    latest = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("_run").alias("_last"))
-    keyed = rows.join(latest, key).where(F.col("_run") == F.col("_last"))
-    cols = source.columns
-    batch = keyed.select(*cols).unionByName(rows.where(F.col(key).isNull()).select(*cols))
-    if target is None:
-        return batch
-    kept = target.join(latest.select(key), key, "left_anti").select(*target.columns)
-    return kept.unionByName(batch.select(*target.columns))
+    if target is not None:
+        rows = target.select(*source.columns).withColumn("_run", F.lit(-1)).unionByName(rows)
+    # Only keys and runs are compared; keys with rows of several runs are usually few, and then the rows stay where they are.
+    runs_of_key = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.min("_run").alias("_first"), F.max("_run").alias("_last"))
+    store = store or TableStore(source.sparkSession, run_folder(source.sparkSession, "catch-up"))
+    renewed = store.replace(f"{name}__renewed_keys", runs_of_key.where("_first < _last").select("_key", "_last"))
+    latest = rows.join(renewed, (F.col(key) == F.col("_key")) & (F.col("_run") < F.col("_last")), "left_anti")
+    return latest.select(*(source if target is None else target).columns)

@@ -40,7 +40,7 @@ def replay_fact(spark: SparkSession, tables_dir: str, first_run: str, last_run:
     while next_run < total:
         count = min(runs_per_write, total - next_run)
         first = start + dt.timedelta(days=next_run)
-        updated = upsert.catch_up_upsert(store.read(FACT), source, "sales_id", views.LOAD_TIME, first, count)
+        updated = upsert.catch_up_upsert(store.read(FACT), source, "sales_id", views.LOAD_TIME, first, count, store, FACT)
         out = store.replace(FACT, updated)
         last = first + dt.timedelta(days=count - 1)
         store.replace(progress_name, spark.range(1).select(ntz(last).alias("last_run")))

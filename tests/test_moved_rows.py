@@ -1,9 +1,13 @@
 """How often the marts and the upserts send rows from task to task, read from their plans."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.operators import marts
+from starmart.operators import marts, upsert
 from starmart.plans import reconciliation
+from starmart.storage import TableStore, run_folder
 
 
 def _hashed(df) -> int:
@@ -35,3 +39,13 @@ def test_differences_total_sales_by_month_only(tables):
     dimensions = {"customer_id": d["customer"], "date": date, "product_id": d["product"], "salesperson_id": d["salesperson"]}
     # One exchange counts the days and one totals the months; the other dimensions already lie in ranges of their ids.
     assert _hashed(reconciliation.join_differences(fact, dimensions)) == 2
+
+
+def test_catch_up_leaves_rows_in_place(spark):
+    first = dt.datetime(2024, 1, 1, 6)
+    source = spark.range(40).select(F.expr("TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_dt_interval(CAST(id DIV 10 AS INT))").alias("loaded"),
+                                    (F.col("id") % 10 + F.col("id") / 20).cast("bigint").alias("k"))
+    caught_up = upsert.catch_up_upsert(None, source, "k", "loaded", first, 4)
+    assert _hashed(caught_up) == 0
+    newest = source.groupBy("k").agg(F.max("loaded"))
+    assert sorted(map(tuple, caught_up.select("k", "loaded").collect())) == sorted(map(tuple, newest.collect()))
