@@ -86,12 +86,14 @@ def upsert_incremental(store: TableStore, name: str, source: DataFrame, key: str
 def replace_keys(target: DataFrame, batch: DataFrame, key: str, store: TableStore, name: str) -> DataFrame:
     """Target rows whose key is not in ``batch``, plus every batch row.
 
-    The batch's distinct keys are stored first, as ``<name>__batch_keys``, so
-    that Spark knows their size when it plans the join: while they are few,
-    it sends them to the target, whose rows stay where they are.
+    Only keys are compared.  Those that both sides have, usually few, are
+    stored first, as ``<name>__replaced_keys``, so that Spark knows their size
+    when it plans the join: while they are few, it sends them to the target,
+    whose rows stay where they are.
     """
-    keys = store.replace(f"{name}__batch_keys", batch.select(key).where(F.col(key).isNotNull()).distinct())
-    kept = target.join(keys, key, "left_anti").select(*target.columns)
+    keys = store.replace(f"{name}__batch_keys", batch.select(key).where(F.col(key).isNotNull()))
+    replaced = store.replace(f"{name}__replaced_keys", target.select(key).join(keys, key, "left_semi").distinct())
+    kept = target.join(replaced, key, "left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))
 
 

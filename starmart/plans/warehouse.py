@@ -115,8 +115,8 @@ def upsert_and_refresh(store: TableStore, raw: RawTables, source: DataFrame, nam
     old_fact = store.read(FACT)
     cursor = high_water_mark(old_fact, views.LOAD_TIME)
     batch = rows_newer_than(source, old_fact, views.LOAD_TIME) if cursor is not None else source
-    batch_keys = batch.select("sales_id").where(F.col("sales_id").isNotNull()).distinct()
-    replaced = old_fact.join(batch_keys, "sales_id", "left_semi")
+    batch_keys = batch.select("sales_id").where(F.col("sales_id").isNotNull())
+    replaced = old_fact.select("sales_id", "date").join(batch_keys, "sales_id", "left_semi")
     dates = batch.select("date").unionByName(replaced.select("date")).where(F.col("date").isNotNull())
     touched = store.replace("_touched_months", dates.select(_month(F.year("date"), F.month("date")).alias(PERIOD)).distinct())
     new_fact = upsert.upsert_incremental(store, FACT, source, "sales_id", views.LOAD_TIME)

@@ -41,6 +41,20 @@ def test_differences_total_sales_by_month_only(tables):
     assert _hashed(reconciliation.join_differences(fact, dimensions)) == 2
 
 
+def test_many_new_keys_leave_the_stored_table_in_place(spark):
+    store = TableStore(spark, run_folder(spark, "test-new-keys"))
+    stored = store.replace("f", spark.range(300_000).selectExpr("id AS sales_id", "uuid() AS note"))
+    batch = spark.range(299_900, 600_000).selectExpr("id AS sales_id", "'new' AS note")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        merged = upsert.replace_keys(stored, batch, "sales_id", store, "f")
+        assert _hashed(merged) == 0
+        assert merged.count() == 600_000 and merged.where("note = 'new'").count() == 300_100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_catch_up_leaves_rows_in_place(spark):
     first = dt.datetime(2024, 1, 1, 6)
     source = spark.range(40).select(F.expr("TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_dt_interval(CAST(id DIV 10 AS INT))").alias("loaded"),
