@@ -207,7 +207,7 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, store: TableStore, r
     counts["check_suite"] = store.replace("check_suite", checks.run_checks(stored)).count()
     fact = stored["factsales"]
     sp_mart = marts.sales_person_product(fact, stored["dim_salesperson"], stored["dim_product"],
-                                         stored["dim_customer"], stored["dim_date"], ordered=False)
+                                         stored["dim_customer"], stored["dim_date"], ordered=False, by=marts.BY_CUSTOMER)
     counts["mart_salesperson_product"] = store.replace("mart_salesperson_product", sp_mart).count()
     cm_mart = marts.customer_monthly_purchases(fact, stored["dim_customer"], stored["dim_product"],
                                                stored["dim_date"], ordered=False)
