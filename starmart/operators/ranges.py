@@ -50,9 +50,11 @@ class RangeTable:
         chosen = [folders[r] for r in folders if ranges is None or r in ranges]
         return self.spark.read.parquet(*(chosen or [self._empty()]))
 
-    def _write(self, rows: DataFrame, width: int) -> dict[str, str]:
+    def _write(self, rows: DataFrame, width: int, dealt: bool = False) -> dict[str, str]:
+        """Write each range to a folder of its own; ``dealt`` rows already lie together by range and aren't moved."""
         folder = f"{self.store.root}/{self.name}/write-{uuid.uuid4().hex}"
-        rows = rows.withColumn("range", self._range(width)).hint("rebalance", "range")
+        rows = rows.withColumn("range", self._range(width))
+        rows = rows if dealt else rows.hint("rebalance", "range")
         rows.write.partitionBy("range").parquet(folder)
         return {n.removeprefix("range="): f"{folder}/{n}" for n, is_dir in list_dir(self.spark, folder)
                 if is_dir and n.startswith("range=")}
@@ -62,23 +64,24 @@ class RangeTable:
         self.store.replace(self.manifest, self.spark.createDataFrame(rows, "range string, folder string, width bigint").coalesce(1))
         return self.read()
 
-    def build(self, source: DataFrame, rows_per_range: int = ROWS_PER_RANGE, width: int | None = None) -> DataFrame:
+    def build(self, source: DataFrame, rows_per_range: int = ROWS_PER_RANGE, width: int | None = None,
+              dealt: bool = False) -> DataFrame:
         """Write ``source`` as the whole table, in ranges of ``width`` or with about ``rows_per_range`` rows each."""
         empty = f"{self.store.root}/{self.name}/columns-{uuid.uuid4().hex}"
         source.limit(0).write.parquet(empty)
         if width is not None:
-            return self._publish(self._write(source, width), width, empty)
+            return self._publish(self._write(source, width, dealt), width, empty)
         s = source.agg(F.count(F.lit(1)).alias("rows"), F.min(self.key).alias("low"), F.max(self.key).alias("high")).first()
         ranges = max(1, -(-s["rows"] // rows_per_range))
         width = max(1, -(-((s["high"] or 0) - (s["low"] or 0) + 1) // ranges))
-        return self._publish(self._write(source, width), width, empty)
+        return self._publish(self._write(source, width, dealt), width, empty)
 
-    def replace(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, keys: DataFrame, dealt: bool = False) -> DataFrame:
         """Put ``rows`` in the place of all stored ranges that a key of ``keys`` falls in; return the whole table."""
         width = self._width()
         touched = {r[0] for r in keys.select(self._range(width)).distinct().collect()}
         kept = {r: f for r, f in self.folders().items() if r not in touched}
-        return self._publish(kept | self._write(rows, width), width)
+        return self._publish(kept | self._write(rows, width, dealt), width)
 
     def upsert(self, source: DataFrame, loaded_at: str) -> DataFrame:
         """Replace the stored rows of every key loaded since, and return the whole table.

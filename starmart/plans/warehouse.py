@@ -100,17 +100,17 @@ def _daily_mart(fact: DataFrame, raw: RawTables, months: DataFrame | None = None
         _in_months(fact, months), views.src_dimsalesperson(raw["dimsalesperson"], ordered=False),
         views.src_dimproduct(raw["dimproduct"], ordered=False),
         views.src_dimcustomer(raw["dimcustomer"], ordered=False),
-        views.src_dimdate(raw["dimdate"], ordered=False), ordered=False)
+        views.src_dimdate(raw["dimdate"], ordered=False), ordered=False, by=("date", "customer_name"))
     return mart.withColumn(PERIOD, _month(F.year("salesdate"), F.month("salesdate")))
 
 
-def upsert_and_refresh(store: TableStore, raw: RawTables, source: DataFrame, name: str, build) -> DataFrame:
+def upsert_and_refresh(store: TableStore, raw: RawTables, source: DataFrame, name: str, build, dealt: bool = False) -> DataFrame:
     """Upsert the fact from ``source`` and rewrite only the months of mart ``name`` that it touched.
 
     Touched months are those of the batch rows and of the stored rows they
     replace.  The mart keeps the files of every other month and gets the
     touched ones from ``build`` over the new fact; readers switch to it in one
-    step.
+    step.  ``dealt`` says that ``build`` deals rows out by day already.
     """
     old_fact = store.read(FACT)
     cursor = high_water_mark(old_fact, views.LOAD_TIME)
@@ -120,18 +120,18 @@ def upsert_and_refresh(store: TableStore, raw: RawTables, source: DataFrame, nam
     dates = batch.select("date").unionByName(replaced.select("date")).where(F.col("date").isNotNull())
     touched = store.replace("_touched_months", dates.select(_month(F.year("date"), F.month("date")).alias(PERIOD)).distinct())
     new_fact = upsert.upsert_incremental(store, FACT, source, "sales_id", views.LOAD_TIME)
-    return RangeTable(store, name, PERIOD).replace(build(new_fact, raw, touched), touched).drop(PERIOD)
+    return RangeTable(store, name, PERIOD).replace(build(new_fact, raw, touched), touched, dealt).drop(PERIOD)
 
 
-def _kept_current(spark: SparkSession, tables_dir: str, first_run_before: str, name: str, build) -> DataFrame:
+def _kept_current(spark: SparkSession, tables_dir: str, first_run_before: str, name: str, build, dealt: bool = False) -> DataFrame:
     """Mart ``name`` over the rows loaded before a time, then kept current through an upsert of all rows."""
     store = TableStore(spark, run_folder(spark, "mart-upkeep"))
     raw = RawTables(spark, tables_dir)
     source = views.src_factsales(raw["salesfact"], ordered=False)
     early = source.where(F.col(views.LOAD_TIME) < ntz(first_run_before))
     fact = upsert.upsert_incremental(store, FACT, early, "sales_id", views.LOAD_TIME, full_refresh=True)
-    RangeTable(store, name, PERIOD).build(build(fact, raw), width=1)
-    return upsert_and_refresh(store, raw, source, name, build)
+    RangeTable(store, name, PERIOD).build(build(fact, raw), width=1, dealt=dealt)
+    return upsert_and_refresh(store, raw, source, name, build, dealt)
 
 
 def mart_customer_monthly_incremental(spark: SparkSession, tables_dir: str,
@@ -144,7 +144,7 @@ def mart_salesperson_product_incremental(spark: SparkSession, tables_dir: str,
                                          first_run_before: str = "2024-01-01 00:00:00") -> DataFrame:
     """Salesperson-product mart kept current through a fact upsert by recomputing touched months only."""
     order = [F.asc_nulls_last(c) for c in ("salesperson_name", "product_name", "salesdate", "customer_name")]
-    return _kept_current(spark, tables_dir, first_run_before, SP_MART, _daily_mart).orderBy(*order)
+    return _kept_current(spark, tables_dir, first_run_before, SP_MART, _daily_mart, dealt=True).orderBy(*order)
 
 
 MART_SALESPERSON_PRODUCT_INCREMENTAL_SQL = f"""
