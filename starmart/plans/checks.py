@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import name_key
 from starmart.operators import quality, relationships, views
 from starmart.sources.tables import SALES_SCHEMA_TABLES, RawTables
-from starmart.storage import TableStore, run_folder
+from starmart.storage import TableStore, run_folder, tasks_by_rows
 
 # The declared checks: (model, column) for unique; model -> columns for not
 # null; (model, column, parent model, parent column) for relationships.
@@ -341,7 +341,11 @@ FROM k GROUP BY name_key HAVING count(DISTINCT customer_id) >= 2
 def discover_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns of all raw tables that share values, with coverage and orphans, to declare references from."""
     raw = RawTables(spark, tables_dir)
-    return relationships.shared_values({name: raw[name] for name in SALES_SCHEMA_TABLES})
+    tables = {name: raw[name] for name in SALES_SCHEMA_TABLES}
+    found = f"{run_folder(spark, 'relationships')}/found"
+    with tasks_by_rows(spark, sum(rows.count() for rows in tables.values())):
+        relationships.shared_values(tables).write.parquet(found)
+    return spark.read.parquet(found)
 
 
 _VALUES_SQL = " UNION ALL ".join(f"""

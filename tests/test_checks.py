@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import storage
 from starmart.operators import quality, relationships
 from starmart.plans import checks
 from tests.oracle import assert_matches
@@ -86,3 +87,13 @@ def test_relationships_of_small_tables(spark):
     assert got == {("a", "k", "b", "id", 2, 1, 1, True), ("b", "id", "a", "k", 3, 1, 2, False),
                    ("a", "t", "b", "t", 2, 1, 1, False), ("b", "t", "a", "t", 2, 1, 1, True),
                    ("a", "d", "b", "d", 2, 1, 1, False), ("b", "d", "a", "d", 2, 1, 2, True)}
+
+
+def test_larger_tables_are_searched_for_relationships_in_more_tasks(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 100)
+    search, setting = relationships.shared_values, "spark.sql.shuffle.partitions"
+    before, used = spark.conf.get(setting), []
+    monkeypatch.setattr(relationships, "shared_values", lambda tables: used.append(int(spark.conf.get(setting))) or search(tables))
+    assert_matches(checks.discover_relationships(spark, odd_dir), odd_dir, checks.DISCOVER_RELATIONSHIPS_SQL)
+    assert used[0] * 100 >= spark.read.parquet(f"{odd_dir}/salesfact.parquet").count() > int(before) * 100
+    assert spark.conf.get(setting) == before
