@@ -23,7 +23,7 @@ def both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def differing_ranges(rows: DataFrame, key: str, width: int) -> DataFrame:
     """``_range`` of every ``width`` ids whose rows differ between the two sides of ``rows``."""
-    values = [c for c in rows.columns if c != "_side"]
+    values = [c for c in rows.columns if c not in ("_side", "_range")]
     # A null leaves the hash as it is, so which values are null is hashed as well.
     digest = F.xxhash64(*values, *(F.col(c).isNull() for c in values))
     # Halves of the hash, so that the sums of billions of rows fit.
@@ -39,7 +39,8 @@ def differing_keys(left: DataFrame, right: DataFrame, key: str, folder: str, wid
     Both tables have the same columns.  Nulls equal each other, the order of
     rows doesn't matter and repeats count.  Rows with a null key are not
     compared.  The ranges that differ are stored in ``folder``, so that Spark
-    knows their size before it joins rows with them.
+    knows their size before it joins rows with them.  Rows that this join has
+    dealt out by range stay where they are while they are compared.
     """
     spark, rows = left.sparkSession, both_sides(left, right.select(left.columns)).where(F.col(key).isNotNull())
     for level, width in enumerate(widths):
@@ -48,11 +49,11 @@ def differing_keys(left: DataFrame, right: DataFrame, key: str, folder: str, wid
         ranges = spark.read.parquet(path)
         first, last = ranges.agg(F.min("_range"), F.max("_range")).first()
         if first is None:
-            rows = rows.limit(0)
+            rows = rows.limit(0).withColumn("_range", F.lit(0))
             break
         # The bounds reach the scan; the join keeps the exact ranges.
         rows = rows.where(F.col(key).between(first * width, (last + 1) * width - 1))
-        rows = rows.withColumn("_range", F.floor(F.col(key) / width)).join(ranges, "_range", "left_semi").drop("_range")
-    equal = rows.groupBy(*left.columns).agg(F.count_if(F.col("_side") > 0).alias("_left"), F.count_if(F.col("_side") < 0).alias("_right"))
-    return equal.groupBy(key).agg(F.sum("_left").alias("left_rows"), F.sum("_right").alias("right_rows"),
-                                  F.max(F.col("_left") != F.col("_right")).alias("_differs")).where("_differs").drop("_differs")
+        rows = rows.withColumn("_range", F.floor(F.col(key) / width)).join(ranges, "_range", "left_semi")
+    equal = rows.groupBy("_range", *left.columns).agg(F.count_if(F.col("_side") > 0).alias("_left"), F.count_if(F.col("_side") < 0).alias("_right"))
+    return equal.groupBy("_range", key).agg(F.sum("_left").alias("left_rows"), F.sum("_right").alias("right_rows"),
+                                            F.max(F.col("_left") != F.col("_right")).alias("_differs")).where("_differs").drop("_range", "_differs")

@@ -16,7 +16,7 @@ from starmart.operators.cursors import INGESTION_TIME, with_ingestion_time
 from starmart.operators.digests import differing_keys
 from starmart.plans import replication
 from starmart.sources.tables import RawTables
-from starmart.storage import TableStore, run_folder
+from starmart.storage import TableStore, run_folder, tasks_by_rows
 
 # ---------------------------------------------------------------- warehouse copy against source
 
@@ -24,10 +24,11 @@ from starmart.storage import TableStore, run_folder
 def compare_copy(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     """``key, problem, source_rows, warehouse_rows`` of every key whose rows differ, as a stored table."""
     spark, folder = source.sparkSession, run_folder(source.sparkSession, "comparison")
-    found = differing_keys(source, copy.drop(INGESTION_TIME), key, folder)
     problem = F.when(F.col("right_rows") == 0, "missing").when(F.col("left_rows") == 0, "extra").otherwise("changed")
-    found.select(key, problem.alias("problem"), F.col("left_rows").alias("source_rows"),
-                 F.col("right_rows").alias("warehouse_rows")).write.parquet(f"{folder}/report")
+    with tasks_by_rows(spark, source.count() + copy.count()):
+        found = differing_keys(source, copy.drop(INGESTION_TIME), key, folder)
+        found.select(key, problem.alias("problem"), F.col("left_rows").alias("source_rows"),
+                     F.col("right_rows").alias("warehouse_rows")).write.parquet(f"{folder}/report")
     return spark.read.parquet(f"{folder}/report")
 
 

@@ -1,6 +1,7 @@
 """Comparing copies and marts with their sources."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -35,6 +36,19 @@ def test_differences_in_random_copies_are_found(spark):
     assert want and {tuple(r) for r in found} == want and len(found) == len(want)
 
 
+def test_rows_are_dealt_out_once_by_range_to_be_compared(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        rows = spark.range(9000).selectExpr("id AS k", "id % 7 AS a")
+        found = differing_keys(rows, rows.where("k % 100 > 0"), "k", run_folder(spark, "test-digests"), widths=(4096,))
+        moved = re.findall(r"Exchange hashpartitioning\((\w+)", found._jdf.queryExecution().executedPlan().toString())
+        assert set(moved) == {"_range"} and found.count() == 90
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_repair_replaces_only_reported_keys(spark):
     schema = "id bigint, v string"
     store = TableStore(spark, run_folder(spark, "test-repair"))
