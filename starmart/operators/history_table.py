@@ -19,9 +19,12 @@ from starmart.storage import TableStore, list_dir, matching_paths
 
 
 class HistoryTable:
-    """History ``name`` of ``store`` with the columns of ``schema``; open versions have a null ``valid_to``."""
+    """History ``name`` of ``store``; open versions have a null ``valid_to``.
 
-    def __init__(self, store: TableStore, name: str, schema: StructType):
+    Its columns are those of ``schema`` or, if only read, those stored.
+    """
+
+    def __init__(self, store: TableStore, name: str, schema: StructType | None = None):
         self.spark, self.folder, self.schema = store.spark, f"{store.root}/{name}", schema
 
     def parts(self, kind: str) -> list[str] | None:
@@ -36,6 +39,8 @@ class HistoryTable:
         return [f"{run}/part={kind}" for run in (runs[-1:] if kind == "open" else runs) if f"part={kind}" in found[run]]
 
     def _load(self, folders: list[str]) -> DataFrame:
+        if self.schema is None:
+            return self.spark.read.parquet(*folders) if folders else None
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
